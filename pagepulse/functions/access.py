@@ -21,11 +21,11 @@ QUOTE = '"'
 SPACE = " "
 
 
-_TO_END = F.lit(2**31 - 1)
+_TO_END = 2**31 - 1
 
 
 def _after_first(text: Column, sep: str) -> Column:
-    return F.substring(text, F.instr(text, sep) + 1, _TO_END)
+    return F.substring(text, F.instr(text, sep) + 1, F.lit(_TO_END))
 
 
 def _between_first_and_last(text: Column, sep: str) -> Column:

@@ -14,12 +14,12 @@ from pagepulse.plans.pages import _valid_pages
 from pagepulse.plans.sql import ACCESS_PAGES_CTE, ACTION_TOKENS_CTE
 from pagepulse.sources.tables import read_table
 
-ARRIVAL = F.col("arrival_ts")
+ARRIVAL_COLUMN = "arrival_ts"
 REGISTER = "register"
 
 
 def _span(spark: SparkSession, data_dir: str, table: str) -> tuple[int | None, int | None]:
-    return ops.time_span_micros(read_table(spark, data_dir, table), ARRIVAL)
+    return ops.time_span_micros(read_table(spark, data_dir, table), F.col(ARRIVAL_COLUMN))
 
 
 def _empty_windows(spark: SparkSession) -> DataFrame:
@@ -45,12 +45,12 @@ def registration_windows(
         lines = read_table(spark, data_dir, "action_log").select("value", "arrival_ts")
         matches = action_ops.filter_field(lines, 6, REGISTER, on_malformed="drop")
     if from_first_match:
-        first = ops.first_window_index_with(matches, ARRIVAL, w)
+        first = ops.first_window_index_with(matches, F.col(ARRIVAL_COLUMN), w)
         if first is None:
             return _empty_windows(spark)
         # an instant held by that window and no earlier one
         lo = first * w.slide_us + w.length_us - 1
-    return ops.zero_filled_window_counts(spark, matches, ARRIVAL, w, lo, hi)
+    return ops.zero_filled_window_counts(spark, matches, F.col(ARRIVAL_COLUMN), w, lo, hi)
 
 
 def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ LANDING_REGISTRATION_WINDOWS_POSITIONAL_SQL = _registration_window_sql(
 
 def behavior_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_start, window_end, behavior, n: typed actions per behavior and window."""
-    return ops.window_counts(typed_actions(spark, data_dir), ARRIVAL, TEN_MINUTES_BY_FIVE, ["behavior"])
+    return ops.window_counts(typed_actions(spark, data_dir), F.col(ARRIVAL_COLUMN), TEN_MINUTES_BY_FIVE, ["behavior"])
 
 
 def _window_rows_sql(source: str, length_us: int, slide_us: int) -> str:
@@ -145,7 +145,7 @@ def distinct_registration_lines_per_window(spark: SparkSession, data_dir: str) -
         ),
         REGISTER,
     )
-    out = ops.distinct_per_window(matches, ARRIVAL, TEN_SECONDS_BY_FIVE, F.col("line"))
+    out = ops.distinct_per_window(matches, F.col(ARRIVAL_COLUMN), TEN_SECONDS_BY_FIVE, F.col("line"))
     return out.withColumnRenamed("distinct", "distinct_lines")
 
 
@@ -164,7 +164,7 @@ DISTINCT_REGISTRATION_LINES_PER_WINDOW_SQL = (
 
 def page_hits_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_start, window_end, page, hits per 10-minute window sliding by 5 minutes."""
-    counts = ops.window_counts(_valid_pages(spark, data_dir), ARRIVAL, TEN_MINUTES_BY_FIVE, ["page"])
+    counts = ops.window_counts(_valid_pages(spark, data_dir), F.col(ARRIVAL_COLUMN), TEN_MINUTES_BY_FIVE, ["page"])
     return counts.withColumnRenamed("n", "hits")
 
 
