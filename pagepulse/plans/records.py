@@ -147,18 +147,19 @@ def topic_registration_windows(
     empty = spark.createDataFrame([], "window_start timestamp, window_end timestamp, n bigint")
     if lo is None:
         return empty
-    lines = ops.record_lines(records, on_malformed="drop").select("value", "timestamp")
+    # the record time; the parsed action carries its own field named timestamp
+    lines = ops.record_lines(records, on_malformed="drop").select("value", F.col("timestamp").alias("record_ts"))
     if typed:
         matches = action_ops.filter_behavior(action_ops.parse_actions(lines, on_malformed="drop"), "register")
     else:
         matches = action_ops.filter_field(lines, 6, "register", on_malformed="drop")
     w = TEN_SECONDS_BY_FIVE
     if from_first_match:
-        first = window_ops.first_window_index_with(matches, F.col("timestamp"), w)
+        first = window_ops.first_window_index_with(matches, F.col("record_ts"), w)
         if first is None:
             return empty
         lo = first * w.slide_us + w.length_us - 1
-    return window_ops.zero_filled_window_counts(spark, matches, F.col("timestamp"), w, lo, hi)
+    return window_ops.zero_filled_window_counts(spark, matches, F.col("record_ts"), w, lo, hi)
 
 
 def kafka_registration_windows(spark: SparkSession, data_dir: str) -> DataFrame:
