@@ -72,7 +72,7 @@ def _bucketed(df: DataFrame, time: Column, w: Sliding, keys: Sequence[str], weig
     return df.groupBy(bucket.alias("bucket"), *keys).agg(amount.cast("bigint").alias("n"))
 
 
-def _spread(buckets: DataFrame, w: Sliding, keys: Sequence[str]) -> DataFrame:
+def spread_buckets(buckets: DataFrame, w: Sliding, keys: Sequence[str]) -> DataFrame:
     """(start_index, keys..., n) summed over the windows holding each bucket."""
     lo = F.col("bucket") * F.lit(w.bucket_us)
     hi = lo + F.lit(w.bucket_us - 1)
@@ -88,7 +88,7 @@ def window_counts(
     df: DataFrame, time: Column, w: Sliding, keys: Sequence[str] = (), weight: Column | None = None
 ) -> DataFrame:
     """window_start, window_end, keys..., n for every (window, keys) holding rows."""
-    spread = _spread(_bucketed(df, time, w, keys, weight), w, keys)
+    spread = spread_buckets(_bucketed(df, time, w, keys, weight), w, keys)
     return spread.select(*w.bounds(F.col("start_index")), *keys, "n")
 
 
@@ -102,7 +102,7 @@ def zero_filled_window_counts(
 ) -> DataFrame:
     """window_start, window_end, n for every window from the first holding
     ``first_micros`` to the last holding ``last_micros``; 0 where no match."""
-    spread = _spread(_bucketed(matches, time, w, (), None), w, ())
+    spread = spread_buckets(_bucketed(matches, time, w, (), None), w, ())
     spine = batch_spine(spark, w.first_start_index_of(first_micros), w.last_start_index_of(last_micros), "start_index")
     filled = spine.join(spread, "start_index", "left")
     return filled.select(*w.bounds(F.col("start_index")), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

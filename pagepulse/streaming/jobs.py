@@ -237,3 +237,29 @@ def read_topic_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return page_ops.top_pages_per_batch(per_batch, k).limit(0)
     return page_ops.running_top_pages(spark, per_batch, bounds["lo"], bounds["hi"], k)
+
+
+LIVE_TOP = "live_top_pages"
+LIVE_TOP_SCHEMA = "rank int, page string, hits bigint, batch_id bigint"
+
+
+def live_top_pages_job(
+    records: DataFrame, out: str, checkpoint: str, k: int = 2, interval: str = "2 seconds"
+) -> StreamingQuery:
+    """Top k pages of each processing-time micro-batch of an access topic.
+
+    The micro-batch id is the batch; nothing is carried between batches.
+    Each micro-batch's ranking replaces its own partition on replay.
+    """
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        lines = record_ops.record_lines(batch, on_malformed="drop").select("value")
+        hits = page_ops.page_hits(page_ops.extract_pages(lines, on_malformed="drop"))
+        write_batch(page_ops.top_pages(hits, k), _table(out, LIVE_TOP), epoch, batch_col="batch_id")
+
+    return _start(records, process, checkpoint, {"processingTime": interval})
+
+
+def read_live_top_pages(spark: SparkSession, out: str) -> DataFrame:
+    rows = read_batches(spark, _table(out, LIVE_TOP), LIVE_TOP_SCHEMA)
+    return rows.select("batch_id", "rank", "page", "hits")

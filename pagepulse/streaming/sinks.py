@@ -49,3 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "pagepulse", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_results(df: DataFrame, table_path: str, batch_col: str = "batch_id") -> None:
+    """Write result rows to a table with one partition per value of ``batch_col``.
+
+    Every batch present in ``df`` replaces its own partition and no other,
+    so re-delivering a batch swaps its rows instead of doubling them.
+    """
+    (
+        # one writer per batch: a file per batch instead of one per task and batch
+        df.repartition(F.col(batch_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch_col)
+        .parquet(table_path)
+    )
+
+
+def write_progress(df: DataFrame, table_path: str, batch_col: str = "batch_id") -> None:
+    """Record progress for the batches in ``df``; call only after their results are written."""
+    write_results(df, table_path, batch_col)
