@@ -2,17 +2,14 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-  ``capacity`` counters over its rows, summaries are merged by key with the
-  standard decrement step, and the surviving candidates (a bounded set) are
-  recounted exactly in one broadcast semi-join pass.  No step shuffles one
-  row per distinct page.
+* Heavy hitters use the frequent-items sketch behind ``approx_top_k``: each
+  task builds a sketch of bounded size, sketches merge in the final
+  aggregation, and the bounded candidate list is then recounted exactly in
+  one broadcast semi-join pass.  No step shuffles one row per distinct item.
 """
 
 from __future__ import annotations
 
-import math
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +19,9 @@ from pagepulse.operators.common import top_k
 DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
+# Items a frequent-items sketch tracks; its count error is about
+# 3.5 / MAX_TRACKED of the rows, well inside 0.001 of them.
+MAX_TRACKED = 10_000
 
 
 def approx_distinct(df: DataFrame, keys: list[str], item: str, alias: str) -> DataFrame:
@@ -36,62 +36,19 @@ def delay_quantiles(df: DataFrame, key: str, value: str, probs=(0.5, 0.9, 0.99))
     return out.select(key, "n", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of the ``item`` column.
-
-    Everything the tasks run is defined inside this closure, so it ships to
-    Python workers by value and needs no installed package there.
-    """
-
-    def decrement(counters: dict) -> dict:
-        # subtract the (capacity+1)-th largest count, keep positive counters
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        return {k: v - cut for k, v in counters.items() if v > cut}
-
-    def summarise(batches):
-        counters: dict = {}
-        for pdf in batches:
-            for item, n in pdf["item"].value_counts(dropna=False).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > capacity:
-                counters = decrement(counters)
-        yield pd.DataFrame(
-            {
-                "item": pd.Series(list(counters.keys()), dtype=object),
-                "n": pd.Series(list(counters.values()), dtype="int64"),
-            }
-        )
-
-    return summarise
-
-
-def heavy_hitter_candidates(df: DataFrame, item: str, epsilon: float) -> DataFrame:
-    """item, n: a superset of every value whose count exceeds epsilon x rows.
-
-    At most ceil(1/epsilon) rows.  Each task summarises its rows, then the
-    summaries are merged with one small aggregation and pruned again.
-    """
-    capacity = math.ceil(1 / epsilon)
-    partial = df.select(F.col(item).alias("item")).mapInPandas(_misra_gries(capacity), "item string, n long")
-    merged = partial.groupBy("item").agg(F.sum("n").alias("n"))
-    # The merged summary holds at most capacity x tasks rows; keep the
-    # capacity largest (a valid merge of Misra-Gries summaries up to the
-    # decrement, which only lowers estimates and never removes a true
-    # heavy hitter).
-    return top_k(merged, capacity, score="n", tie="item").select("item", "n")
+def heavy_hitter_candidates(df: DataFrame, item: str, candidates: int, max_tracked: int = MAX_TRACKED) -> DataFrame:
+    """item, n: the ``candidates`` items with the largest sketch estimates."""
+    sketch = df.agg(F.expr(f"approx_top_k(`{item}`, {int(candidates)}, {int(max_tracked)})").alias("top"))
+    return sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias("item"), F.col("t.count").alias("n"))
 
 
-def approx_top_items(df: DataFrame, item: str, k: int, epsilon: float) -> DataFrame:
-    """item, hits: the k most frequent values, exact counts for the candidates.
+def approx_top_items(df: DataFrame, item: str, k: int, candidates: int = 100) -> DataFrame:
+    """item, hits: the k most frequent values, with exact counts.
 
-    Candidates come from :func:`heavy_hitter_candidates` and are recounted
-    exactly with a broadcast semi-join; the candidate set is bounded by
-    1/epsilon rows, which is what makes the broadcast safe.
+    Candidates come from the sketch (``candidates`` rows, a fixed bound that
+    makes the broadcast safe) and are recounted exactly; an item whose count
+    beats the k-th by more than the sketch error is always a candidate.
     """
-    candidates = heavy_hitter_candidates(df, item, epsilon).select(F.col("item").alias(item))
-    exact = (
-        df.join(F.broadcast(candidates), item, "left_semi")
-        .groupBy(item)
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
+    cands = heavy_hitter_candidates(df, item, max(candidates, k)).select(F.col("item").alias(item))
+    exact = df.join(F.broadcast(cands), item, "left_semi").groupBy(item).agg(F.count(F.lit(1)).alias("hits"))
     return top_k(exact, k, score="hits", tie=item)

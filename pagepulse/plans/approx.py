@@ -11,13 +11,9 @@ from pagepulse.operators.windows import TEN_MINUTES_BY_FIVE
 from pagepulse.plans.actions import parsed_delays, typed_actions
 from pagepulse.plans.pages import _valid_pages
 
-# Error bound of approx_top_pages as a fraction of all valid lines.
-TOP_PAGES_EPSILON = 0.001
-
-
 def approx_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """page, hits: the k most visited pages from a bounded candidate set."""
-    return ops.approx_top_items(_valid_pages(spark, data_dir), "page", k, TOP_PAGES_EPSILON).select("page", "hits")
+    return ops.approx_top_items(_valid_pages(spark, data_dir), "page", k).select("page", "hits")
 
 
 def approx_distinct_pages_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
