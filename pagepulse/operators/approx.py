@@ -10,15 +10,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.timebuckets import epoch_micros, floor_div
 from pagepulse.operators.common import top_k
+from pagepulse.operators.windows import Sliding
 
 # Relative standard deviation for HyperLogLog++; 5 sigma stays inside 5 %.
 DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
+# log2 of the HyperLogLog sketch size: relative error about 1.04 / 2**7 = 0.8 %.
+HLL_LG_K = 14
 # Items a frequent-items sketch tracks; its count error is about
 # 3.5 / MAX_TRACKED of the rows, well inside 0.001 of them.
 MAX_TRACKED = 10_000
@@ -28,6 +32,23 @@ def approx_distinct(df: DataFrame, keys: list[str], item: str, alias: str) -> Da
     return df.groupBy(*keys).agg(F.approx_count_distinct(item, DISTINCT_RSD).alias(alias))
 
 
+def distinct_per_window_sketch(df: DataFrame, time: Column, w: Sliding, item: str, alias: str) -> DataFrame:
+    """window_start, window_end, <alias>: estimated distinct ``item`` per sliding window.
+
+    One mergeable HyperLogLog sketch per time bucket of gcd(length, slide),
+    unioned into every window holding the bucket.
+    """
+    bucket = floor_div(epoch_micros(time), w.bucket_us)
+    sketches = df.groupBy(bucket.alias("bucket")).agg(F.hll_sketch_agg(item, HLL_LG_K).alias("sketch"))
+    lo = F.col("bucket") * F.lit(w.bucket_us)
+    hi = lo + F.lit(w.bucket_us - 1)
+    spread = sketches.select(
+        F.explode(F.sequence(w.first_start_index(hi), w.last_start_index(lo))).alias("start_index"), "sketch"
+    )
+    merged = spread.groupBy("start_index").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*w.bounds(F.col("start_index")), F.hll_sketch_estimate("sketch").alias(alias))
+
+
 def delay_quantiles(df: DataFrame, key: str, value: str, probs=(0.5, 0.9, 0.99)) -> DataFrame:
     """key, n, p50_ms, p90_ms, p99_ms (names follow ``probs``)."""
     q = F.percentile_approx(value, list(probs), QUANTILE_ACCURACY)

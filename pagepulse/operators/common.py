@@ -65,3 +65,43 @@ def scalar(df: DataFrame, column: str):
 def batch_spine(spark: SparkSession, first: int, last: int, name: str = "batch_id") -> DataFrame:
     """Every integer from ``first`` to ``last`` inclusive, as a distributed range."""
     return spark.range(int(first), int(last) + 1).select(F.col("id").alias(name))
+
+
+# Rows per block when a running value is computed along an ordered series.
+SERIES_BLOCK = 4096
+
+
+def running_over_series(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    how: str = "sum",
+    inclusive: bool = True,
+    block: int = SERIES_BLOCK,
+) -> DataFrame:
+    """Adds ``out_col``: the running sum or max of ``value_col`` along ``order_col``.
+
+    ``order_col`` is an integer key (a batch id or window index) that is
+    unique per row.  The series is cut into blocks of ``block`` consecutive
+    keys: each block runs its own window, and a prefix over the per-block
+    totals (one row per block) carries earlier blocks in, so no single task
+    holds the whole series.  With ``inclusive=False`` the row's own value
+    is left out (NULL before the first value).
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    keyed = df.withColumn("__block", F.floor(F.col(order_col) / F.lit(block)).cast("bigint"))
+    totals = keyed.groupBy("__block").agg(agg(value_col).alias("__block_total"))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("__block", agg("__block_total").over(earlier).alias("__carry"))
+    upto = -1 if not inclusive else 0
+    within = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
+    local = keyed.withColumn("__local", agg(value_col).over(within))
+    joined = local.join(carry, "__block", "left")
+    if how == "sum":
+        combined = F.coalesce(F.col("__carry"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0))
+        if not inclusive:
+            combined = F.when(F.col("__carry").isNull() & F.col("__local").isNull(), None).otherwise(combined)
+    else:
+        combined = F.greatest(F.col("__carry"), F.col("__local"))
+    return joined.select(*df.columns, combined.alias(out_col))

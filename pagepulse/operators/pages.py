@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.access import access_reject_reason, page_of_line
-from pagepulse.operators.common import batch_spine, reject_malformed, top_k, top_k_per_group
+from pagepulse.operators.common import (
+    batch_spine,
+    reject_malformed,
+    running_over_series,
+    top_k,
+    top_k_per_group,
+)
 
 # Batches per segment when a running leaderboard is carried forward; bounds
 # how far one page's total is expanded before it is checked again.
@@ -42,18 +48,21 @@ def page_hits_per_batch(pages: DataFrame, batch_col: str = "batch_id") -> DataFr
 def rank_pages(hits: DataFrame) -> DataFrame:
     """rank, page, hits for every page, ranks 1..n by hits desc then page asc.
 
-    The rank is the number of pages with more hits (from a histogram of
-    hit values, which has at most sqrt(2 x lines) rows) plus the position
-    among pages with equal hits; no step sorts all pages in one task.
+    Pages are range-partitioned in rank order, so even a very large group of
+    equal counts is split across tasks.  Each task numbers its own rows and
+    adds the number of rows in earlier partitions (one small row per
+    partition), which gives consecutive ranks without sorting all pages in
+    one task.
     """
-    histogram = hits.groupBy("hits").agg(F.count(F.lit(1)).alias("pages"))
-    above = Window.orderBy(F.desc("hits")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = histogram.select("hits", F.coalesce(F.sum("pages").over(above), F.lit(0)).alias("above"))
-    within = Window.partitionBy("hits").orderBy("page")
-    ranked = hits.join(offsets, "hits").select(
-        (F.col("above") + F.row_number().over(within)).cast("int").alias("rank"), "page", "hits"
+    order = [F.desc("hits"), F.asc("page")]
+    ordered = hits.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    offsets = running_over_series(sizes, "part", "rows", "before", how="sum", inclusive=False).select(
+        "part", F.coalesce("before", F.lit(0)).alias("before")
     )
-    return ranked.orderBy("rank")
+    within = Window.partitionBy("part").orderBy(*order)
+    ranked = ordered.withColumn("pos", F.row_number().over(within)).join(F.broadcast(offsets), "part")
+    return ranked.select((F.col("before") + F.col("pos")).cast("int").alias("rank"), "page", "hits").orderBy("rank")
 
 
 def top_pages(hits: DataFrame, k: int = 2) -> DataFrame:
@@ -126,9 +135,8 @@ def _leaderboard_floor(
         )
     )
     bounds = kth_at_batch.unionByName(kth_of_segment).groupBy("batch_id").agg(F.max("bound").alias("bound"))
-    spine = batch_spine(spark, first_batch, last_batch)
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return spine.join(bounds, "batch_id", "left").select("batch_id", F.max("bound").over(upto).alias("floor"))
+    spine = batch_spine(spark, first_batch, last_batch).join(bounds, "batch_id", "left")
+    return running_over_series(spine, "batch_id", "bound", "floor", how="max").select("batch_id", "floor")
 
 
 def running_top_pages(
@@ -181,8 +189,8 @@ def new_pages_per_batch(pages: DataFrame, spark: SparkSession, last_batch: int)
     if bounds is None or bounds["lo"] is None:
         return new.select("batch_id", "new_pages", F.col("new_pages").alias("total_pages")).limit(0)
     spine = batch_spine(spark, bounds["lo"], max(int(last_batch), int(bounds["lo"])))
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     filled = spine.join(new, "batch_id", "left").select(
         "batch_id", F.coalesce("new_pages", F.lit(0)).cast("bigint").alias("new_pages")
     )
-    return filled.select("batch_id", "new_pages", F.sum("new_pages").over(upto).cast("bigint").alias("total_pages"))
+    totals = running_over_series(filled, "batch_id", "new_pages", "total_pages", how="sum")
+    return totals.select("batch_id", "new_pages", F.col("total_pages").cast("bigint").alias("total_pages"))

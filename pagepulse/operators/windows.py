@@ -14,11 +14,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.timebuckets import MICROS_PER_SECOND, epoch_micros, floor_div
-from pagepulse.operators.common import batch_spine, top_k_per_group
+from pagepulse.operators.common import batch_spine, running_over_series, top_k_per_group
 
 
 @dataclass(frozen=True)
@@ -166,9 +166,8 @@ def watermarked_event_windows(
         F.count(F.lit(1)).alias("n"), F.max("t").alias("max_t")
     )
     per_batch = buckets.groupBy("b").agg(F.max("max_t").alias("max_t"))
-    # One row per batch: the series of watermarks is as long as the number of batches.
-    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("b", (F.max("max_t").over(before) - F.lit(delay_us)).alias("watermark"))
+    earlier = running_over_series(per_batch, "b", "max_t", "seen", how="max", inclusive=False)
+    marks = earlier.select("b", (F.col("seen") - F.lit(delay_us)).alias("watermark"))
     lo = F.col("bucket") * F.lit(w.bucket_us)
     hi = lo + F.lit(w.bucket_us - 1)
     spread = buckets.join(marks, "b").select(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.timebuckets import epoch_micros
 from pagepulse.operators import approx as ops
 from pagepulse.operators.windows import TEN_MINUTES_BY_FIVE
 from pagepulse.plans.actions import parsed_delays, typed_actions
@@ -24,17 +23,13 @@ def approx_distinct_pages_per_batch(spark: SparkSession, data_dir: str) -> DataF
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_start, window_end, users: distinct known viewers per 10-minute/5-minute window.
 
-    Each view lands in the windows that hold its arrival instant; the
-    HyperLogLog sketch per window is built from partial sketches per task.
+    Views are summarised into one HyperLogLog sketch per 5-minute bucket
+    (built from partial sketches in every task); each bucket sketch is then
+    unioned into the windows that hold the bucket.  Rows are never copied
+    per window.
     """
-    w = TEN_MINUTES_BY_FIVE
     views = typed_actions(spark, data_dir).where((F.col("behavior") == "view") & (F.col("userid") != "null"))
-    t = epoch_micros(F.col("arrival_ts"))
-    spread = views.select(
-        F.explode(F.sequence(w.first_start_index(t), w.last_start_index(t))).alias("start_index"), "userid"
-    )
-    users = ops.approx_distinct(spread, ["start_index"], "userid", "users")
-    return users.select(*w.bounds(F.col("start_index")), "users")
+    return ops.distinct_per_window_sketch(views, F.col("arrival_ts"), TEN_MINUTES_BY_FIVE, "userid", "users")
 
 
 def approx_action_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
