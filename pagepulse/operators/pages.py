@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.access import access_reject_reason, page_of_line
 from pagepulse.operators.common import (
     batch_spine,
+    materialize,
     reject_malformed,
     running_over_series,
     top_k,
@@ -55,7 +56,7 @@ def rank_pages(hits: DataFrame) -> DataFrame:
     one task.
     """
     order = [F.desc("hits"), F.asc("page")]
-    ordered = hits.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ordered = materialize(hits.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
     offsets = running_over_series(sizes, "part", "rows", "before", how="sum", inclusive=False).select(
         "part", F.coalesce("before", F.lit(0)).alias("before")
@@ -157,7 +158,7 @@ def running_top_pages(
     def seg_of(batch):
         return ((batch - F.lit(int(first_batch))) / F.lit(segment)).cast("bigint")
 
-    ev = page_change_events(per_batch).withColumn("seg", seg_of(F.col("batch_id")))
+    ev = materialize(page_change_events(per_batch).withColumn("seg", seg_of(F.col("batch_id"))))
     floor = _leaderboard_floor(spark, ev, first_batch, last_batch, k, segment)
 
     until = F.coalesce(F.col("next_batch") - 1, F.lit(int(last_batch)).cast("bigint"))
