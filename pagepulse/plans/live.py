@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse.operators import records as record_ops
 from pagepulse.operators.windows import Sliding
 from pagepulse.sources.files import stream_lines
 from pagepulse.sources.kafka import kafka_stream
@@ -28,12 +29,18 @@ def top_pages_per_batch_from_topic(
     checkpoint: str,
     interval_s: int = 2,
     max_offsets_per_trigger: int | None = None,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Per-batch page counts from an access topic; read the top k with
     ``jobs.read_page_counts`` and ``operators.pages.top_pages_per_batch``."""
     records = kafka_stream(spark, bootstrap_servers, [topic], max_offsets_per_trigger=max_offsets_per_trigger)
     return jobs.topic_page_counts_job(
-        records, out, checkpoint, interval_s * 1000, trigger={"processingTime": f"{interval_s} seconds"}
+        records,
+        out,
+        checkpoint,
+        interval_s * 1000,
+        trigger={"processingTime": f"{interval_s} seconds"},
+        on_malformed=on_malformed,
     )
 
 
@@ -46,21 +53,36 @@ def running_top_pages_from_topic(
     group_id: str,
     committer: Committer,
     interval_s: int = 2,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """All-time page totals from an access topic, with offset ranges and group
     commits after each batch; read the leaders with ``jobs.read_topic_leaders``."""
     records = kafka_stream(spark, bootstrap_servers, [topic])
     return jobs.topic_page_counts_job(
-        records, out, checkpoint, interval_s * 1000, group_id, committer, {"processingTime": f"{interval_s} seconds"}
+        records,
+        out,
+        checkpoint,
+        interval_s * 1000,
+        group_id,
+        committer,
+        {"processingTime": f"{interval_s} seconds"},
+        on_malformed,
     )
 
 
 def live_top_pages_from_topic(
-    spark: SparkSession, bootstrap_servers: str, topic: str, out: str, checkpoint: str, k: int = 2, interval_s: int = 2
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    out: str,
+    checkpoint: str,
+    k: int = 2,
+    interval_s: int = 2,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Top k pages of every processing-time micro-batch of an access topic."""
     records = kafka_stream(spark, bootstrap_servers, [topic])
-    return jobs.live_top_pages_job(records, out, checkpoint, k, f"{interval_s} seconds")
+    return jobs.live_top_pages_job(records, out, checkpoint, k, f"{interval_s} seconds", on_malformed)
 
 
 def registration_count_from_landing(
@@ -72,6 +94,7 @@ def registration_count_from_landing(
     typed: bool = True,
     interval_s: int = 5,
     heartbeat: bool = True,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Live registration count per window of wall-clock arrival from a landing folder.
 
@@ -82,11 +105,18 @@ def registration_count_from_landing(
     lines = stream_lines(spark, landing_root)
     if heartbeat:
         return window_jobs.live_windows_job(
-            spark, lines, out, checkpoint, window, typed, trigger={"processingTime": f"{interval_s} seconds"}
+            spark,
+            lines,
+            out,
+            checkpoint,
+            window,
+            typed,
+            trigger={"processingTime": f"{interval_s} seconds"},
+            on_malformed=on_malformed,
         )
     stamped = lines.withColumn("arrival_ts", F.current_timestamp())
     return window_jobs.registration_buckets_job(
-        stamped, out, checkpoint, window, "arrival_ts", typed, "drop", {"processingTime": f"{interval_s} seconds"}
+        stamped, out, checkpoint, window, "arrival_ts", typed, on_malformed, {"processingTime": f"{interval_s} seconds"}
     )
 
 
@@ -99,6 +129,7 @@ def registration_count_from_topic(
     window: Sliding,
     typed: bool = True,
     interval_s: int = 5,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Registration count per window of record time from a user-action topic.
 
@@ -107,9 +138,9 @@ def registration_count_from_topic(
     silent until the first registration.
     """
     records = kafka_stream(spark, bootstrap_servers, [topic])
-    lines = records.select(
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value"), F.col("timestamp").alias("record_ts")
-    ).where(F.col("value").isNotNull())
+    lines = record_ops.record_lines(records, on_malformed=on_malformed).select(
+        "value", F.col("timestamp").alias("record_ts")
+    )
     return window_jobs.registration_buckets_job(
-        lines, out, checkpoint, window, "record_ts", typed, "drop", {"processingTime": f"{interval_s} seconds"}
+        lines, out, checkpoint, window, "record_ts", typed, on_malformed, {"processingTime": f"{interval_s} seconds"}
     )

@@ -71,18 +71,21 @@ def landing_page_counts_job(
     checkpoint: str,
     kind: str = "access",
     trigger: dict | None = None,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Per-landing-batch page counts and consumed-file records from a landing stream.
 
     ``lines`` is :func:`pagepulse.sources.stream_lines` over an access-log
     landing folder (value, source_file, batch_id).  Every micro-batch writes
     its partial (batch_id, page, hits) counts, then the files it consumed
-    with their line counts.  Malformed lines are dropped.
+    with their line counts.  A malformed line fails the micro-batch (and
+    the query, which can be restarted after the line is fixed or moved) or
+    is dropped with ``on_malformed='drop'``.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed="drop")
+        pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed=on_malformed)
         write_batch(page_ops.page_hits_per_batch(pages), _table(out, PAGE_COUNTS), epoch)
         files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
         write_batch(files.withColumn("kind", F.lit(kind)), _table(out, FILES), epoch)
@@ -112,14 +115,16 @@ def landing_lines_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict
     return _start(lines, process, checkpoint, trigger or {"availableNow": True})
 
 
-def page_totals_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def page_totals_job(
+    lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, on_malformed: str = "fail"
+) -> StreamingQuery:
     """Running hits per page kept in the query's checkpointed aggregation state.
 
     Runs in update mode: each micro-batch writes only the pages it changed,
     with their new totals.  State and consumed files are restored together
     from the checkpoint on restart.
     """
-    totals = page_ops.page_hits(page_ops.extract_pages(lines.select("value"), on_malformed="drop"))
+    totals = page_ops.page_hits(page_ops.extract_pages(lines.select("value"), on_malformed=on_malformed))
 
     def process(batch: DataFrame, epoch: int) -> None:
         write_batch(batch, _table(out, TOTALS), epoch)
@@ -177,6 +182,7 @@ def topic_page_counts_job(
     group_id: str | None = None,
     committer: Committer | None = None,
     trigger: dict | None = None,
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Per-batch page counts from an access topic, then offset ranges, then commits.
 
@@ -184,12 +190,14 @@ def topic_page_counts_job(
     floor(record timestamp / ``interval_ms``).  For each micro-batch the job
     writes partial counts, then the consumed offset range of every topic
     partition, then (with a ``committer``) commits those positions under
-    ``group_id``: a commit never runs ahead of written results.
+    ``group_id``: a commit never runs ahead of written results.  A NULL
+    value or a line without a page fails the micro-batch unless
+    ``on_malformed='drop'``.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        pages = _topic_pages(batch, interval_ms)
+        pages = _topic_pages(batch, interval_ms, on_malformed)
         write_batch(page_ops.page_hits_per_batch(pages), _table(out, PAGE_COUNTS), epoch)
         ranges = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"),
@@ -204,10 +212,10 @@ def topic_page_counts_job(
     return _start(records, process, checkpoint, trigger or {"availableNow": True})
 
 
-def _topic_pages(records: DataFrame, interval_ms: int) -> DataFrame:
-    lines = record_ops.record_lines(records, on_malformed="drop")
+def _topic_pages(records: DataFrame, interval_ms: int, on_malformed: str) -> DataFrame:
+    lines = record_ops.record_lines(records, on_malformed=on_malformed)
     stamped = lines.select(record_ops.record_batch_id(F.col("timestamp"), interval_ms).alias("batch_id"), "value")
-    return page_ops.extract_pages(stamped, on_malformed="drop")
+    return page_ops.extract_pages(stamped, on_malformed=on_malformed)
 
 
 def records_job(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -244,7 +252,12 @@ LIVE_TOP_SCHEMA = "rank int, page string, hits bigint, batch_id bigint"
 
 
 def live_top_pages_job(
-    records: DataFrame, out: str, checkpoint: str, k: int = 2, interval: str = "2 seconds"
+    records: DataFrame,
+    out: str,
+    checkpoint: str,
+    k: int = 2,
+    interval: str = "2 seconds",
+    on_malformed: str = "fail",
 ) -> StreamingQuery:
     """Top k pages of each processing-time micro-batch of an access topic.
 
@@ -253,8 +266,8 @@ def live_top_pages_job(
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
-        lines = record_ops.record_lines(batch, on_malformed="drop").select("value")
-        hits = page_ops.page_hits(page_ops.extract_pages(lines, on_malformed="drop"))
+        lines = record_ops.record_lines(batch, on_malformed=on_malformed).select("value")
+        hits = page_ops.page_hits(page_ops.extract_pages(lines, on_malformed=on_malformed))
         write_batch(page_ops.top_pages(hits, k), _table(out, LIVE_TOP), epoch, batch_col="batch_id")
 
     return _start(records, process, checkpoint, {"processingTime": interval})

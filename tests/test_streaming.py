@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pagepulse.operators import pages as page_ops
@@ -64,8 +66,12 @@ def test_stream_lines_reads_each_file_once_across_restarts(spark, scratch):
     assert normalise(spark_rows(jobs.read_lines_table(spark, out))) == expected_lines(ACCESS)
 
 
+def drop_malformed(job):
+    return lambda lines, out, ck: job(lines, out, ck, on_malformed="drop")
+
+
 def test_page_counts_stream_equals_table(spark, scratch):
-    landing, out = run_landing(spark, scratch, jobs.landing_page_counts_job, [[0], [1, 2], [4]])
+    landing, out = run_landing(spark, scratch, drop_malformed(jobs.landing_page_counts_job), [[0], [1, 2], [4]])
     lines = read_lines(spark, landing)
     per_batch = page_ops.page_hits_per_batch(page_ops.extract_pages(lines.select("value", "batch_id"), "drop"))
     assert normalise(spark_rows(jobs.read_page_counts(spark, out))) == normalise(spark_rows(per_batch))
@@ -80,7 +86,9 @@ def test_page_counts_stream_equals_table(spark, scratch):
 
 
 def test_page_totals_state_survives_restarts(spark, scratch):
-    landing, out = run_landing(spark, scratch, jobs.page_totals_job, [[0], [1], [2, 4]], files_per_trigger=2)
+    landing, out = run_landing(
+        spark, scratch, drop_malformed(jobs.page_totals_job), [[0], [1], [2, 4]], files_per_trigger=2
+    )
     want = page_ops.page_hits(page_ops.extract_pages(read_lines(spark, landing).select("value"), "drop"))
     assert normalise(spark_rows(jobs.read_page_totals(spark, out))) == normalise(spark_rows(want))
 
@@ -161,7 +169,7 @@ def test_topic_job_commits_after_results_exactly_once(spark, scratch):
     committer = TableCommitter(os.path.join(out, "commits"))
     for landing in (records.where(F.col("offset") >= 3), None, None):
         stream = spark.readStream.schema(KAFKA_SCHEMA).parquet(src)
-        jobs.topic_page_counts_job(stream, out, ck, 2000, "g", committer).awaitTermination()
+        jobs.topic_page_counts_job(stream, out, ck, 2000, "g", committer, on_malformed="drop").awaitTermination()
         if landing is not None:
             landing.write.mode("append").parquet(src)
     commits = read_batches(spark, os.path.join(out, "commits"), COMMITS_SCHEMA)
@@ -172,3 +180,11 @@ def test_topic_job_commits_after_results_exactly_once(spark, scratch):
     assert sum(counts.values()) == 12
     ranges = jobs.read_offset_ranges(spark, out).collect()
     assert sum(r.records for r in ranges) == 13
+
+
+def test_a_malformed_line_fails_the_stream_by_default(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
+    land(landing, [0], ACCESS)
+    query = jobs.landing_page_counts_job(stream_lines(spark, landing), out, ck)
+    with pytest.raises(Exception, match="malformed access line"):
+        query.awaitTermination()
