@@ -56,12 +56,6 @@ def top_k(df: DataFrame, k: int, score: str = "hits", tie: str = "page") -> Data
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def scalar(df: DataFrame, column: str):
-    """Value of a one-row aggregate (bounds for series and spines)."""
-    row = df.select(column).first()
-    return None if row is None else row[0]
-
-
 def batch_spine(spark: SparkSession, first: int, last: int, name: str = "batch_id") -> DataFrame:
     """Every integer from ``first`` to ``last`` inclusive, as a distributed range."""
     return spark.range(int(first), int(last) + 1).select(F.col("id").alias(name))

@@ -182,7 +182,7 @@ def running_top_pages(
     return top_k_per_group(kept, ["batch_id"], k).select("batch_id", "rank", "page", "hits")
 
 
-def new_pages_per_batch(pages: DataFrame, spark: SparkSession, last_batch: int) -> DataFrame:
+def new_pages_per_batch(spark: SparkSession, pages: DataFrame, last_batch: int) -> DataFrame:
     """batch_id, new_pages, total_pages from the first batch with a page to ``last_batch``."""
     first_seen = pages.groupBy("page").agg(F.min("batch_id").alias("batch_id"))
     new = first_seen.groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_pages"))

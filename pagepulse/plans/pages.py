@@ -130,7 +130,7 @@ RUNNING_TOP_PAGES_SQL = (
 def new_pages_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, new_pages, total_pages: growth of the set of distinct pages."""
     _, last = _batch_bounds(spark, data_dir)
-    return ops.new_pages_per_batch(_valid_pages(spark, data_dir), spark, last if last is not None else 0)
+    return ops.new_pages_per_batch(spark, _valid_pages(spark, data_dir), last if last is not None else 0)
 
 
 NEW_PAGES_PER_BATCH_SQL = (

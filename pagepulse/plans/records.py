@@ -15,7 +15,6 @@ from pagepulse.operators import pages as page_ops
 from pagepulse.operators import records as ops
 from pagepulse.operators import windows as window_ops
 from pagepulse.operators.windows import TEN_SECONDS_BY_FIVE
-from pagepulse.plans.sql import ACCESS_PAGES_CTE
 from pagepulse.sources.tables import read_table
 
 ACCESS_TOPIC = "web-access"
