@@ -3,9 +3,10 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``.
 * Heavy hitters use the frequent-items sketch behind ``approx_top_k``: each
-  task builds a sketch of bounded size, sketches merge in the final
-  aggregation, and the bounded candidate list is then recounted exactly in
-  one broadcast semi-join pass.  No step shuffles one row per distinct item.
+  task builds a sketch of bounded size and sketches merge in the final
+  aggregation, in one pass; optionally the bounded candidate list is
+  recounted exactly in a second, broadcast semi-join pass.  No step
+  shuffles one row per distinct item.
 """
 
 from __future__ import annotations
@@ -63,13 +64,19 @@ def heavy_hitter_candidates(df: DataFrame, item: str, candidates: int, max_track
     return sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias("item"), F.col("t.count").alias("n"))
 
 
-def approx_top_items(df: DataFrame, item: str, k: int, candidates: int = 100) -> DataFrame:
-    """item, hits: the k most frequent values, with exact counts.
+def approx_top_items(df: DataFrame, item: str, k: int, exact_recount: bool = False, candidates: int = 100) -> DataFrame:
+    """item, hits: the k most frequent values in one pass.
 
-    Candidates come from the sketch (``candidates`` rows, a fixed bound that
-    makes the broadcast safe) and are recounted exactly; an item whose count
-    beats the k-th by more than the sketch error is always a candidate.
+    The frequent-items sketch bounds every estimate's error by about
+    3.5 / MAX_TRACKED of the rows (sketches merged across tasks keep the
+    bound), so ranking by estimates returns every value that beats the k-th
+    by more than twice that error.  With ``exact_recount`` the top
+    ``candidates`` are recounted exactly in a second pass (a broadcast
+    semi-join against that fixed-size list).
     """
+    if not exact_recount:
+        estimates = heavy_hitter_candidates(df, item, k).select(F.col("item").alias(item), F.col("n").alias("hits"))
+        return top_k(estimates, k, score="hits", tie=item)
     cands = heavy_hitter_candidates(df, item, max(candidates, k)).select(F.col("item").alias(item))
     exact = df.join(F.broadcast(cands), item, "left_semi").groupBy(item).agg(F.count(F.lit(1)).alias("hits"))
     return top_k(exact, k, score="hits", tie=item)

@@ -42,11 +42,19 @@ def test_distinct_users_per_window(spark, data_dir):
     assert all(within(got[w], want[w]) for w in want)
 
 
-def test_top_pages_bounds(spark, data_dir):
+@pytest.mark.parametrize("recount", [False, True])
+def test_top_pages_bounds(spark, data_dir, recount):
     exact = dict(duckdb_rows(data_dir, f"WITH {ACCESS_PAGES_CTE} SELECT page, count(*) FROM access_pages GROUP BY 1"))
     n = sum(exact.values())
     c10 = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
-    got = {r.page: r.hits for r in approx.approx_top_pages(spark, data_dir).collect()}
+    if recount:
+        from pagepulse.operators.approx import approx_top_items
+        from pagepulse.plans.pages import _valid_pages
+
+        top = approx_top_items(_valid_pages(spark, data_dir), "page", 10, exact_recount=True)
+    else:
+        top = approx.approx_top_pages(spark, data_dir)
+    got = {r.page: r.hits for r in top.collect()}
     assert len(got) <= 10
     assert all(abs(h - exact[p]) <= 0.001 * n for p, h in got.items())
     assert all(p in got for p, c in exact.items() if c > c10 + 0.002 * n)

@@ -67,6 +67,15 @@ def test_topic_filter_reaches_the_scan(spark, small):
     assert "ReadSchema: struct<value:binary,topic:string,timestamp:timestamp>" in text
 
 
-def test_heavy_hitter_recount_broadcasts_only_the_candidates(spark, small):
+def test_heavy_hitters_take_one_pass(spark, small):
     text = plan_text(approx.approx_top_pages(spark, small))
+    scans = [line for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line]
+    assert len(scans) == 1 and "approx_top_k" in text
+
+
+def test_heavy_hitter_recount_broadcasts_only_the_candidates(spark, small):
+    from pagepulse.operators.approx import approx_top_items
+    from pagepulse.plans.pages import _valid_pages
+
+    text = plan_text(approx_top_items(_valid_pages(spark, small), "page", 10, exact_recount=True))
     assert "BroadcastHashJoin" in text and "approx_top_k" in text
