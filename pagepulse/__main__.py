@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pagepulse", description=__doc__)
     parser.add_argument("report", choices=sorted([*REPORTS, "batch-top-pages"]))
     parser.add_argument("source", help="folder of stored tables, or a landing root for batch-top-pages")
-    parser.add_argument("out", help="where to write the result as Parquet")
+    parser.add_argument("out", help="where to write the result as Parquet (must not exist yet)")
     parser.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
     parser.add_argument("--k", type=int, default=2)
     args = parser.parse_args(argv)
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.report == "batch-top-pages":
         jobs.batch_top_pages(spark, args.source, args.out, k=args.k, on_malformed=args.on_malformed)
     else:
-        REPORTS[args.report](spark, args.source).write.mode("overwrite").parquet(args.out)
+        REPORTS[args.report](spark, args.source).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

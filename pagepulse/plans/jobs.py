@@ -14,10 +14,11 @@ def batch_top_pages(
     """Read every landed access-log file, rank pages and write the top k as a table.
 
     Returns the written table (rank, page, hits).  Malformed lines fail the
-    job unless ``on_malformed='drop'``.
+    job unless ``on_malformed='drop'``.  ``out_path`` must not exist yet;
+    an existing result is never overwritten.
     """
     lines = read_lines(spark, landing_root).select("value")
     pages = page_ops.extract_pages(lines, on_malformed=on_malformed)
     top = page_ops.top_pages(page_ops.page_hits(pages), k)
-    top.write.mode("overwrite").parquet(out_path)
+    top.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path).select("rank", "page", "hits")

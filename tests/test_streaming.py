@@ -188,3 +188,29 @@ def test_a_malformed_line_fails_the_stream_by_default(spark, scratch):
     query = jobs.landing_page_counts_job(stream_lines(spark, landing), out, ck)
     with pytest.raises(Exception, match="malformed access line"):
         query.awaitTermination()
+
+
+def test_sliding_counts_zero_filled_and_from_first_match(spark):
+    """Six 5-second slides with 0, 2, 1, 0, 0 and 4 matches; windows of two slides."""
+    from pagepulse.operators.windows import first_window_index_with
+
+    base = 1_700_000_000  # a slide boundary, in seconds
+    per_slide = [0, 2, 1, 0, 0, 4]
+    rows = [
+        (dt.datetime.fromtimestamp(base + 5 * i + j, dt.timezone.utc),)
+        for i, n in enumerate(per_slide)
+        for j in range(n)
+    ]
+    matches = spark.createDataFrame(rows, "arrival_ts timestamp")
+    w = TEN_SECONDS_BY_FIVE
+    first_us, last_us = base * 1_000_000, (base + 5 * 5 + 4) * 1_000_000
+    full = zero_filled_window_counts(spark, matches, F.col("arrival_ts"), w, first_us, last_us)
+    ends = {int(r.window_end.timestamp()): r.n for r in full.collect()}
+    # the window ending at slide i+1 holds slides i-1 and i
+    assert [ends[base + 5 * (i + 1)] for i in range(6)] == [0, 2, 3, 1, 0, 4]
+    first = first_window_index_with(matches, F.col("arrival_ts"), w)
+    start_us = first * w.slide_us + w.length_us - 1
+    silent = zero_filled_window_counts(spark, matches, F.col("arrival_ts"), w, start_us, last_us)
+    assert sorted((int(r.window_end.timestamp()), r.n) for r in silent.collect()) == [
+        (base + 5 * (i + 1), n) for i, n in enumerate([0, 2, 3, 1, 0, 4]) if i >= 1
+    ] + [(base + 35, 4)]
