@@ -28,9 +28,9 @@ def python_page(line: str):
     return target[target.rfind("/") + 1 :]
 
 
-@pytest.fixture(scope="module")
-def records_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def records_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 1 << 20])
