@@ -48,10 +48,10 @@ def request_of_line(line: Column) -> Column:
 
 
 def access_reject_reason(line: Column) -> Column:
-    """'quotes', 'request' or NULL for a valid line (NULL line gives NULL too)."""
+    """'quotes', 'request' or NULL for a valid line; a NULL line has no quotes."""
     request = request_of_line(line)
     return (
-        F.when(~_occurs_twice(line, QUOTE), F.lit("quotes"))
+        F.when(line.isNull() | ~_occurs_twice(line, QUOTE), F.lit("quotes"))
         .when(~_occurs_twice(request, SPACE), F.lit("request"))
     )
 
@@ -61,4 +61,4 @@ def page_of_line(line: Column) -> Column:
     request = request_of_line(line)
     target = _between_first_and_last(request, SPACE)
     page = F.substring_index(target, "/", -1)
-    return F.when(access_reject_reason(line).isNull() & line.isNotNull(), page)
+    return F.when(access_reject_reason(line).isNull(), page)

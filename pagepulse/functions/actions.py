@@ -53,9 +53,9 @@ def action_reject_reason(tokens: Column, typed: bool = True) -> Column:
     """'tokens', 'timestamp' or NULL for an accepted line.
 
     With ``typed=False`` only the token count is checked, as the positional
-    filters do.
+    filters do.  A NULL line has no tokens.
     """
-    reason = F.when(F.size(tokens) < FIELD_COUNT, F.lit("tokens"))
+    reason = F.when(tokens.isNull() | (F.size(tokens) < FIELD_COUNT), F.lit("tokens"))
     if typed:
         reason = reason.when(~is_long_text(token(tokens, 2)), F.lit("timestamp"))
     return reason

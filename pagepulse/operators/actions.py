@@ -24,6 +24,7 @@ def parse_actions(lines: DataFrame, on_malformed: str = "fail", line_col: str =
         on_malformed,
         "user-action line",
         F.col(line_col),
+        carry="__tokens",
     )
     fields = [token(F.col("__tokens"), i + 1).alias(name) for i, name in enumerate(FIELD_NAMES)]
     fields[1] = token(F.col("__tokens"), 2).try_cast("bigint").alias("timestamp")
@@ -44,9 +45,9 @@ def filter_field(
     A line with fewer than n tokens is malformed.  The line is returned unchanged.
     """
     toks = action_tokens(F.col(line_col))
-    reason = F.when(F.size(toks) < n, F.lit("tokens"))
-    checked = reject_malformed(lines, reason, on_malformed, "user-action line", F.col(line_col))
-    return checked.where(token(toks, n) == F.lit(value))
+    reason = F.when(toks.isNull() | (F.size(toks) < n), F.lit("tokens"))
+    checked = reject_malformed(lines, reason, on_malformed, "user-action line", F.col(line_col), carry=line_col)
+    return checked.where(token(action_tokens(F.col(line_col)), n) == F.lit(value))
 
 
 def plate_views(actions: DataFrame) -> DataFrame:

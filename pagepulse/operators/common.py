@@ -15,11 +15,17 @@ def check_on_malformed(on_malformed: str) -> None:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, got {on_malformed!r}")
 
 
-def reject_malformed(df: DataFrame, reason: Column, on_malformed: str, what: str, value: Column) -> DataFrame:
+def reject_malformed(
+    df: DataFrame, reason: Column, on_malformed: str, what: str, value: Column, carry: str | None = None
+) -> DataFrame:
     """Drop rows with a non-NULL ``reason``, or fail the job on the first one.
 
-    The failing check is a filter, not a projection, so the optimizer can not
-    prune it away when the parsed fields are unused downstream.
+    The failing check is a filter, not only a projection, so the optimizer
+    can not prune it away when the parsed fields are unused downstream.
+    With ``carry``, that column is also replaced by a copy that raises the
+    same error: a filter the optimizer infers later from the column (such
+    as "is not NULL") then evaluates the check instead of silently dropping
+    the bad row before it.
     """
     check_on_malformed(on_malformed)
     if on_malformed == "drop":
@@ -30,7 +36,11 @@ def reject_malformed(df: DataFrame, reason: Column, on_malformed: str, what: str
         F.lit("): "),
         F.coalesce(value.cast("string"), F.lit("<null>")),
     )
-    return df.where(F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    failing = F.raise_error(message)
+    checked = df.where(F.when(reason.isNotNull(), failing).otherwise(F.lit(True)))
+    if carry is not None:
+        checked = checked.withColumn(carry, F.when(reason.isNotNull(), failing).otherwise(F.col(carry)))
+    return checked
 
 
 def top_k_per_group(

@@ -31,7 +31,7 @@ def extract_pages(lines: DataFrame, on_malformed: str = "fail", line_col: str =
     ``on_malformed='drop'``.
     """
     line = F.col(line_col)
-    checked = reject_malformed(lines, access_reject_reason(line), on_malformed, "access line", line)
+    checked = reject_malformed(lines, access_reject_reason(line), on_malformed, "access line", line, carry=line_col)
     others = [c for c in lines.columns if c != line_col]
     return checked.select(*others, page_of_line(line).alias("page"))
 

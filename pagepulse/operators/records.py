@@ -36,7 +36,8 @@ def record_lines(records: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """
     decoded = records.select("topic", "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("value"))
     reason = F.when(F.col("value").isNull(), F.lit("null_value"))
-    return reject_malformed(decoded, reason, on_malformed, "record", F.concat_ws(":", *PARTITION_KEY, "offset"))
+    position = F.concat_ws(":", *PARTITION_KEY, "offset")
+    return reject_malformed(decoded, reason, on_malformed, "record", position, carry="value")
 
 
 def quarantine_records(records: DataFrame, access_topic: str, action_topic: str) -> DataFrame:

@@ -106,3 +106,25 @@ def test_decode_utf8(spark):
     df = spark.createDataFrame([(bytearray(b"ok"),), (bytearray(b"a\xffb"),), (bytearray(b""),), (None,)], "v binary")
     got = [r[0] for r in df.select(decode_utf8(F.col("v"))).collect()]
     assert got == ["ok", "a�b", "", None]
+
+
+def test_null_lines_are_malformed(spark):
+    df = spark.createDataFrame([(None,), ('h "GET /a.jsp HTTP/1.1" 200 1',)], "value string")
+    assert df.select(access_reject_reason(F.col("value"))).collect()[0][0] == "quotes"
+    assert df.select(action_reject_reason(action_tokens(F.col("value")))).collect()[0][0] == "tokens"
+    assert [r.page for r in extract_pages(df, on_malformed="drop").collect()] == ["a.jsp"]
+    assert filter_field(df, 6, "register", on_malformed="drop").count() == 0
+    with pytest.raises(Exception, match="malformed user-action line"):
+        filter_field(df, 6, "register").collect()
+
+
+def test_null_record_value_fails_by_default(spark):
+    from pagepulse.operators.records import record_lines
+    from pagepulse.sources.kafka import KAFKA_SCHEMA
+    from pagepulse.operators.pages import extract_pages as pages_of
+
+    rows = [(None, None, "t", 0, 0, None, 0), (None, bytearray(b'h "GET /a.jsp HTTP/1.1" 200 1'), "t", 0, 1, None, 0)]
+    records = spark.createDataFrame(rows, KAFKA_SCHEMA)
+    assert [r.page for r in pages_of(record_lines(records, "drop").select("value"), "drop").collect()] == ["a.jsp"]
+    with pytest.raises(Exception, match="malformed record"):
+        pages_of(record_lines(records).select("value"), "drop").collect()
