@@ -67,6 +67,11 @@ def write_results(df: DataFrame, table_path: str, batch_col: str = "batch_id") -
     )
 
 
-def write_progress(df: DataFrame, table_path: str, batch_col: str = "batch_id") -> None:
-    """Record progress for the batches in ``df``; call only after their results are written."""
-    write_results(df, table_path, batch_col)
+def write_progress(df: DataFrame, table_path: str) -> None:
+    """Append progress records for the batches in ``df`` to a log table.
+
+    Call only after the batches' results are written.  A re-delivered batch
+    appends its records again, so readers take distinct records; the log
+    grows by one small write per delivery rather than one folder per batch.
+    """
+    df.coalesce(1).write.mode("append").parquet(table_path)

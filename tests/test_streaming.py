@@ -214,3 +214,15 @@ def test_sliding_counts_zero_filled_and_from_first_match(spark):
     assert sorted((int(r.window_end.timestamp()), r.n) for r in silent.collect()) == [
         (base + 5 * (i + 1), n) for i, n in enumerate([0, 2, 3, 1, 0, 4]) if i >= 1
     ] + [(base + 35, 4)]
+
+
+def test_progress_log_keeps_every_delivery(spark, scratch):
+    from pagepulse.streaming.sinks import write_progress
+
+    log = os.path.join(scratch, "progress")
+    first = spark.createDataFrame([(1, 2), (2, 1)], "batch_id bigint, count bigint")
+    write_progress(first, log)
+    write_progress(first.where(F.col("batch_id") == 2), log)
+    rows = spark.read.parquet(log)
+    assert rows.count() == 3
+    assert sorted(r.batch_id for r in rows.distinct().collect()) == [1, 2]
