@@ -27,12 +27,14 @@ TOTALS = "page_totals"
 OFFSETS = "offsets"
 LINES = "lines"
 RECORDS = "records"
+SPAN = "span"
 
 PAGE_COUNTS_SCHEMA = "batch_id bigint, page string, hits bigint, epoch bigint"
 FILES_SCHEMA = "batch_id bigint, source_file string, lines bigint, kind string, epoch bigint"
 TOTALS_SCHEMA = "page string, hits bigint, epoch bigint"
 OFFSETS_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint, epoch bigint"
 LINES_SCHEMA = "value string, source_file string, epoch bigint"
+SPAN_SCHEMA = "lo bigint, hi bigint, epoch bigint"
 RECORDS_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     "timestampType int, epoch bigint"
@@ -199,6 +201,9 @@ def topic_page_counts_job(
         batch = batch.persist()
         pages = _topic_pages(batch, interval_ms, on_malformed)
         write_batch(page_ops.page_hits_per_batch(pages), _table(out, PAGE_COUNTS), epoch)
+        batch_of = record_ops.record_batch_id(F.col("timestamp"), interval_ms)
+        span = batch.agg(F.min(batch_of).alias("lo"), F.max(batch_of).alias("hi")).where(F.col("lo").isNotNull())
+        write_batch(span, _table(out, SPAN), epoch)
         ranges = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"),
             (F.max("offset") + 1).alias("until_offset"),
@@ -239,9 +244,10 @@ def read_offset_ranges(spark: SparkSession, out: str) -> DataFrame:
 
 def read_topic_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
     """batch_id, rank, page, hits: all-time top k after every batch from the first to the
-    last batch holding a record, empty batches included."""
+    last batch holding a record (valid or not), empty batches included."""
     per_batch = read_page_counts(spark, out)
-    bounds = per_batch.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    span = read_batches(spark, _table(out, SPAN), SPAN_SCHEMA)
+    bounds = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return page_ops.top_pages_per_batch(per_batch, k).limit(0)
     return page_ops.running_top_pages(spark, per_batch, bounds["lo"], bounds["hi"], k)
