@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pagepulse.operators import approx as ops
 from pagepulse.operators.windows import TEN_MINUTES_BY_FIVE
 from pagepulse.plans.actions import parsed_delays, typed_actions
-from pagepulse.plans.pages import _valid_pages
+from pagepulse.plans.pages import valid_pages
 
 def approx_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """page, hits: the k most visited pages from a bounded candidate set."""
-    return ops.approx_top_items(_valid_pages(spark, data_dir), "page", k).select("page", "hits")
+    return ops.approx_top_items(valid_pages(spark, data_dir), "page", k).select("page", "hits")
 
 
 def approx_distinct_pages_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, distinct_pages: HyperLogLog estimate per landing batch."""
-    return ops.approx_distinct(_valid_pages(spark, data_dir), ["batch_id"], "page", "distinct_pages")
+    return ops.approx_distinct(valid_pages(spark, data_dir), ["batch_id"], "page", "distinct_pages")
 
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pagepulse.sources.tables import read_table
 K_TOP = 2
 
 
-def _valid_pages(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
+def valid_pages(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
     lines = read_table(spark, data_dir, "access_log").select("value", "batch_id", "arrival_ts")
     return ops.extract_pages(lines, on_malformed=on_malformed)
 
@@ -34,7 +34,7 @@ def _batch_bounds(spark: SparkSession, data_dir: str) -> tuple[int | None, int |
 
 def extract_pages(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
     """batch_id, arrival_ts, page: one row per valid access line."""
-    return _valid_pages(spark, data_dir, on_malformed).select("batch_id", "arrival_ts", "page")
+    return valid_pages(spark, data_dir, on_malformed).select("batch_id", "arrival_ts", "page")
 
 
 EXTRACT_PAGES_SQL = f"WITH {ACCESS_PAGES_CTE}\nSELECT batch_id, arrival_ts, page FROM access_pages"
@@ -42,7 +42,7 @@ EXTRACT_PAGES_SQL = f"WITH {ACCESS_PAGES_CTE}\nSELECT batch_id, arrival_ts, page
 
 def page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """page, hits: views per page over the whole log."""
-    return ops.page_hits(_valid_pages(spark, data_dir))
+    return ops.page_hits(valid_pages(spark, data_dir))
 
 
 PAGE_HITS_SQL = f"WITH {ACCESS_PAGES_CTE}\nSELECT page, count(*) AS hits FROM access_pages GROUP BY page"
@@ -50,7 +50,7 @@ PAGE_HITS_SQL = f"WITH {ACCESS_PAGES_CTE}\nSELECT page, count(*) AS hits FROM ac
 
 def page_hits_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, page, hits: views per page within each landing batch."""
-    return ops.page_hits_per_batch(_valid_pages(spark, data_dir))
+    return ops.page_hits_per_batch(valid_pages(spark, data_dir))
 
 
 PAGE_HITS_PER_BATCH_SQL = (
@@ -130,7 +130,7 @@ RUNNING_TOP_PAGES_SQL = (
 def new_pages_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, new_pages, total_pages: growth of the set of distinct pages."""
     _, last = _batch_bounds(spark, data_dir)
-    return ops.new_pages_per_batch(spark, _valid_pages(spark, data_dir), last if last is not None else 0)
+    return ops.new_pages_per_batch(spark, valid_pages(spark, data_dir), last if last is not None else 0)
 
 
 NEW_PAGES_PER_BATCH_SQL = (

@@ -10,7 +10,7 @@ from pagepulse.operators import actions as action_ops
 from pagepulse.operators import windows as ops
 from pagepulse.operators.windows import TEN_MINUTES_BY_FIVE, TEN_SECONDS_BY_FIVE, Sliding
 from pagepulse.plans.actions import typed_actions
-from pagepulse.plans.pages import _valid_pages
+from pagepulse.plans.pages import valid_pages
 from pagepulse.plans.sql import ACCESS_PAGES_CTE, ACTION_TOKENS_CTE
 from pagepulse.sources.tables import read_table
 
@@ -164,7 +164,7 @@ DISTINCT_REGISTRATION_LINES_PER_WINDOW_SQL = (
 
 def page_hits_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """window_start, window_end, page, hits per 10-minute window sliding by 5 minutes."""
-    counts = ops.window_counts(_valid_pages(spark, data_dir), F.col(ARRIVAL_COLUMN), TEN_MINUTES_BY_FIVE, ["page"])
+    counts = ops.window_counts(valid_pages(spark, data_dir), F.col(ARRIVAL_COLUMN), TEN_MINUTES_BY_FIVE, ["page"])
     return counts.withColumnRenamed("n", "hits")
 
 

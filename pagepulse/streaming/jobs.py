@@ -41,7 +41,7 @@ RECORDS_SCHEMA = (
 )
 
 
-def _start(
+def start_query(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -60,7 +60,7 @@ def _start(
     return writer.start()
 
 
-def _table(out: str, name: str) -> str:
+def table_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
@@ -88,12 +88,12 @@ def landing_page_counts_job(
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed=on_malformed)
-        write_batch(page_ops.page_hits_per_batch(pages), _table(out, PAGE_COUNTS), epoch)
+        write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
         files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
-        write_batch(files.withColumn("kind", F.lit(kind)), _table(out, FILES), epoch)
+        write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
         batch.unpersist()
 
-    return _start(lines, process, checkpoint, trigger or {"availableNow": True})
+    return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
 
 
 def landing_files_job(
@@ -103,18 +103,18 @@ def landing_files_job(
 
     def process(batch: DataFrame, epoch: int) -> None:
         files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
-        write_batch(files.withColumn("kind", F.lit(kind)), _table(out, FILES), epoch)
+        write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
 
-    return _start(lines, process, checkpoint, trigger or {"availableNow": True})
+    return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
 
 
 def landing_lines_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy every landed line (value, source_file) into a batch-tagged table."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch.select("value", "source_file"), _table(out, LINES), epoch)
+        write_batch(batch.select("value", "source_file"), table_path(out, LINES), epoch)
 
-    return _start(lines, process, checkpoint, trigger or {"availableNow": True})
+    return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
 
 
 def page_totals_job(
@@ -129,30 +129,30 @@ def page_totals_job(
     totals = page_ops.page_hits(page_ops.extract_pages(lines.select("value"), on_malformed=on_malformed))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch, _table(out, TOTALS), epoch)
+        write_batch(batch, table_path(out, TOTALS), epoch)
 
-    return _start(totals, process, checkpoint, trigger or {"availableNow": True}, output_mode="update")
+    return start_query(totals, process, checkpoint, trigger or {"availableNow": True}, output_mode="update")
 
 
 def read_lines_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, _table(out, LINES), LINES_SCHEMA).select("value", "source_file")
+    return read_batches(spark, table_path(out, LINES), LINES_SCHEMA).select("value", "source_file")
 
 
 def read_page_counts(spark: SparkSession, out: str) -> DataFrame:
     """batch_id, page, hits: per-batch counts summed over the micro-batches that saw them."""
-    parts = read_batches(spark, _table(out, PAGE_COUNTS), PAGE_COUNTS_SCHEMA)
+    parts = read_batches(spark, table_path(out, PAGE_COUNTS), PAGE_COUNTS_SCHEMA)
     return parts.groupBy("batch_id", "page").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def read_consumed_files(spark: SparkSession, out: str) -> DataFrame:
     """kind, batch_id, source_file, lines: one row per consumed file."""
-    files = read_batches(spark, _table(out, FILES), FILES_SCHEMA)
+    files = read_batches(spark, table_path(out, FILES), FILES_SCHEMA)
     return files.groupBy("kind", "batch_id", "source_file").agg(F.sum("lines").cast("bigint").alias("lines"))
 
 
 def read_page_totals(spark: SparkSession, out: str) -> DataFrame:
     """page, hits: each page's latest total."""
-    rows = read_batches(spark, _table(out, TOTALS), TOTALS_SCHEMA)
+    rows = read_batches(spark, table_path(out, TOTALS), TOTALS_SCHEMA)
     return rows.groupBy("page").agg(F.max_by("hits", EPOCH).alias("hits"))
 
 
@@ -164,7 +164,7 @@ def read_running_changes(spark: SparkSession, out: str) -> DataFrame:
 def read_running_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
     """batch_id, rank, page, hits: all-time top k after every landing batch that holds files."""
     per_batch = read_page_counts(spark, out)
-    files = read_batches(spark, _table(out, FILES), FILES_SCHEMA)
+    files = read_batches(spark, table_path(out, FILES), FILES_SCHEMA)
     landed = files.select("batch_id").distinct()
     bounds = landed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -200,21 +200,21 @@ def topic_page_counts_job(
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         pages = _topic_pages(batch, interval_ms, on_malformed)
-        write_batch(page_ops.page_hits_per_batch(pages), _table(out, PAGE_COUNTS), epoch)
+        write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
         batch_of = record_ops.record_batch_id(F.col("timestamp"), interval_ms)
         span = batch.agg(F.min(batch_of).alias("lo"), F.max(batch_of).alias("hi")).where(F.col("lo").isNotNull())
-        write_batch(span, _table(out, SPAN), epoch)
+        write_batch(span, table_path(out, SPAN), epoch)
         ranges = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"),
             (F.max("offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("records"),
         )
-        write_batch(ranges, _table(out, OFFSETS), epoch)
+        write_batch(ranges, table_path(out, OFFSETS), epoch)
         if committer is not None and group_id is not None:
             committer.commit(group_id, ranges.select("topic", "partition", "until_offset"), epoch)
         batch.unpersist()
 
-    return _start(records, process, checkpoint, trigger or {"availableNow": True})
+    return start_query(records, process, checkpoint, trigger or {"availableNow": True})
 
 
 def _topic_pages(records: DataFrame, interval_ms: int, on_malformed: str) -> DataFrame:
@@ -227,26 +227,26 @@ def records_job(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
     """Deliver every record unchanged into a batch-tagged table."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch, _table(out, RECORDS), epoch)
+        write_batch(batch, table_path(out, RECORDS), epoch)
 
-    return _start(records, process, checkpoint, trigger or {"availableNow": True})
+    return start_query(records, process, checkpoint, trigger or {"availableNow": True})
 
 
 def read_records(spark: SparkSession, out: str) -> DataFrame:
     """Delivered records; a record re-delivered by a replayed micro-batch appears once."""
-    rows = read_batches(spark, _table(out, RECORDS), RECORDS_SCHEMA)
+    rows = read_batches(spark, table_path(out, RECORDS), RECORDS_SCHEMA)
     return rows.drop(EPOCH).dropDuplicates(["topic", "partition", "offset"])
 
 
 def read_offset_ranges(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, _table(out, OFFSETS), OFFSETS_SCHEMA)
+    return read_batches(spark, table_path(out, OFFSETS), OFFSETS_SCHEMA)
 
 
 def read_topic_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
     """batch_id, rank, page, hits: all-time top k after every batch from the first to the
     last batch holding a record (valid or not), empty batches included."""
     per_batch = read_page_counts(spark, out)
-    span = read_batches(spark, _table(out, SPAN), SPAN_SCHEMA)
+    span = read_batches(spark, table_path(out, SPAN), SPAN_SCHEMA)
     bounds = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return page_ops.top_pages_per_batch(per_batch, k).limit(0)
@@ -274,11 +274,11 @@ def live_top_pages_job(
     def process(batch: DataFrame, epoch: int) -> None:
         lines = record_ops.record_lines(batch, on_malformed=on_malformed).select("value")
         hits = page_ops.page_hits(page_ops.extract_pages(lines, on_malformed=on_malformed))
-        write_batch(page_ops.top_pages(hits, k), _table(out, LIVE_TOP), epoch, batch_col="batch_id")
+        write_batch(page_ops.top_pages(hits, k), table_path(out, LIVE_TOP), epoch, batch_col="batch_id")
 
-    return _start(records, process, checkpoint, {"processingTime": interval})
+    return start_query(records, process, checkpoint, {"processingTime": interval})
 
 
 def read_live_top_pages(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, _table(out, LIVE_TOP), LIVE_TOP_SCHEMA)
+    rows = read_batches(spark, table_path(out, LIVE_TOP), LIVE_TOP_SCHEMA)
     return rows.select("batch_id", "rank", "page", "hits")

@@ -49,9 +49,9 @@ def test_top_pages_bounds(spark, data_dir, recount):
     c10 = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
     if recount:
         from pagepulse.operators.approx import approx_top_items
-        from pagepulse.plans.pages import _valid_pages
+        from pagepulse.plans.pages import valid_pages
 
-        top = approx_top_items(_valid_pages(spark, data_dir), "page", 10, exact_recount=True)
+        top = approx_top_items(valid_pages(spark, data_dir), "page", 10, exact_recount=True)
     else:
         top = approx.approx_top_pages(spark, data_dir)
     got = {r.page: r.hits for r in top.collect()}

@@ -75,7 +75,7 @@ def test_heavy_hitters_take_one_pass(spark, small):
 
 def test_heavy_hitter_recount_broadcasts_only_the_candidates(spark, small):
     from pagepulse.operators.approx import approx_top_items
-    from pagepulse.plans.pages import _valid_pages
+    from pagepulse.plans.pages import valid_pages
 
-    text = plan_text(approx_top_items(_valid_pages(spark, small), "page", 10, exact_recount=True))
+    text = plan_text(approx_top_items(valid_pages(spark, small), "page", 10, exact_recount=True))
     assert "BroadcastHashJoin" in text and "approx_top_k" in text
