@@ -119,6 +119,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not send the recomputation back to the raw scan.  Without
     a configured checkpoint folder the DataFrame is returned as it is.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    try:
+        folder = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) only expose the setting
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    if not folder:
         return df
     return df.checkpoint(eager=True)

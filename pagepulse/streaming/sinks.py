@@ -38,9 +38,13 @@ def read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        except Exception:
+            # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared checkpoint folder")
     return root
