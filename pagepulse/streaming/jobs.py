@@ -282,3 +282,26 @@ def live_top_pages_job(
 def read_live_top_pages(spark: SparkSession, out: str) -> DataFrame:
     rows = read_batches(spark, table_path(out, LIVE_TOP), LIVE_TOP_SCHEMA)
     return rows.select("batch_id", "rank", "page", "hits")
+
+
+def console_preview_job(
+    stream: DataFrame,
+    checkpoint: str,
+    num_rows: int = 10,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch to standard output.
+
+    For watching a job by eye; results meant to be kept belong in the
+    batch-tagged tables the other jobs write.
+    """
+    return (
+        stream.writeStream.format("console")
+        .option("numRows", str(num_rows))
+        .option("truncate", "false")
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -226,3 +226,11 @@ def test_progress_log_keeps_every_delivery(spark, scratch):
     rows = spark.read.parquet(log)
     assert rows.count() == 3
     assert sorted(r.batch_id for r in rows.distinct().collect()) == [1, 2]
+
+
+def test_console_preview_runs(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, [1], ACCESS)
+    query = jobs.console_preview_job(stream_lines(spark, landing).select("value"), os.path.join(scratch, "ck"), 2)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 3
