@@ -234,3 +234,27 @@ def test_console_preview_runs(spark, scratch):
     query = jobs.console_preview_job(stream_lines(spark, landing).select("value"), os.path.join(scratch, "ck"), 2)
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] == 3
+
+
+def test_landing_registration_launcher(spark, scratch):
+    import time
+
+    from pagepulse.plans.live import registration_count_from_landing
+
+    landing = os.path.join(scratch, "landing", "batch=00000")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "app.log"), "w") as fh:
+        # made-up action lines: two registrations and a view
+        fh.write("2024-03-04 1 null null null register\n2024-03-04 2 7 8 s view\n2024-03-04 3 null null null register\n")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    query = registration_count_from_landing(
+        spark, os.path.join(scratch, "landing"), out, ck, TEN_SECONDS_BY_FIVE, heartbeat=False, interval_s=1
+    )
+    deadline = time.time() + 120
+    while query.isActive and not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    while query.isActive and query.status["isTriggerActive"] and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    windows = window_jobs.read_registration_windows(spark, out, TEN_SECONDS_BY_FIVE).collect()
+    assert sum(r.n for r in windows) == 2 * 2
