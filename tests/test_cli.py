@@ -27,3 +27,14 @@ def test_batch_top_pages_over_landed_files(spark, scratch):
     main(["batch-top-pages", os.path.join(scratch, "landing"), out, "--on-malformed", "drop"])
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("rank", "page", "hits").collect())
     assert got == [(1, "a.jsp", 2), (2, "b.jsp", 2)]
+
+
+def test_existing_result_is_never_overwritten(spark, sf_small, scratch):
+    import pytest
+
+    out = os.path.join(scratch, "top")
+    main(["top-pages", sf_small, out])
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception, match="already exists"):
+        main(["page-hits", sf_small, out])
+    assert sorted(os.listdir(out)) == before
