@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -57,6 +58,8 @@ def pieces(text: str) -> list[str]:
     opened = [" " + part for part in rest]
     return [head, *opened] if head else opened
 
+OUTPUTS = {"ids": "array<int>", "decoded": "string"}
+
 
 class Cache(dict):
     """Results of ``compute`` by text.
@@ -174,20 +177,19 @@ def codec_for(definition: str) -> BytePairCodec:
     return _codecs[key]
 
 
-def encode_and_decode(docs: DataFrame, definition: str, digests_only: bool = False) -> DataFrame:
+def encode_and_decode(docs: DataFrame, definition: str, outputs: Sequence[str] = ("ids", "decoded")) -> DataFrame:
     """Encode every whole text and decode its ids again.
 
-    Adds to ``doc_id``: ``ids`` (array of int), ``decoded`` (string),
-    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256`` (of the decoded text in UTF-8).  With
-    ``digests_only`` the first two are left out.  NULL texts count as empty:
-    no ids and an empty decoded text.  Repeated rows and repeated or NULL
-    ids each give their own row; other columns are ignored.
+    Gives ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
+    by commas), ``decoded_sha256`` (of the decoded text in UTF-8) and, where
+    ``outputs`` names them, ``ids`` (array of int) and ``decoded`` (string).
+    NULL texts count as empty: no ids and an empty decoded text.  Repeated
+    rows and repeated or NULL ids each give their own row; other columns are
+    ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file, whatever the input
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    if not digests_only:
-        schema += ", ids array<int>, decoded string"
+    schema += "".join(f", {name} {OUTPUTS[name]}" for name in outputs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_for(shared.value)
@@ -197,13 +199,16 @@ def encode_and_decode(docs: DataFrame, definition: str, digests_only: bool = Fal
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = codec.encode(text)
                 decoded = codec.decode(ids)
-                row = (
-                    doc_id,
-                    len(ids),
-                    sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
-                    sha256(decoded.encode()).hexdigest(),
+                more = {"ids": np.array(ids, np.int32), "decoded": decoded} if outputs else {}
+                rows.append(
+                    (
+                        doc_id,
+                        len(ids),
+                        sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
+                        sha256(decoded.encode()).hexdigest(),
+                        *(more[name] for name in outputs),
+                    )
                 )
-                rows.append(row if digests_only else (*row, ids, decoded))
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
             yield out.astype({"doc_id": "Int64"})
 

@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.storage import write_and_reread
+
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 WORD = re.compile(r"\s*\S+\s*")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +90,7 @@ def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: int = 20) -> DataFrame:
     """``doc_id, spans``: for each document, its spans that a document with a smaller id holds too."""
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
-    spans = _spans(texts, min_sentences, min_words)
+    spans = write_and_reread(_spans(texts, min_sentences, min_words), "spans")
     first = (
         spans.groupBy("span")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
@@ -114,12 +116,14 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: in
     added = "n_sentences bigint, n_removed bigint"
     kept_columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
     schema = docs.select(kept_columns).schema
-    found = repeated_spans(docs, min_sentences, min_words).select(F.col("doc_id").alias("__doc"), "spans")
+    found = repeated_spans(docs, min_sentences, min_words).select(
+        F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans")
+    )
     rows = (
         docs.select(*kept_columns)
         .withColumn("__doc", F.coalesce("doc_id", F.lit(NO_ID)))
         .join(found, "__doc", "left")
-        .select("text", "spans", F.struct(*(c for c in kept_columns if c != "text")).alias("rest"))
+        .select("text", "__spans", F.struct(*(c for c in kept_columns if c != "text")).alias("__rest"))
     )
 
     def clean(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, int, int]:
@@ -139,11 +143,11 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: in
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cleaned = [clean(t, s) for t, s in zip(batch["text"], batch["spans"])]
+            cleaned = [clean(t, s) for t, s in zip(batch["text"], batch["__spans"])]
             out = pd.DataFrame(cleaned, columns=["text", "n_sentences", "n_removed"])
-            yield out.assign(rest=batch["rest"])
+            yield out.assign(__rest=batch["__rest"])
 
-    rest = rows.schema["rest"].dataType.simpleString()
-    cleaned = rows.mapInPandas(run, f"text string, {added}, rest {rest}")
-    columns = [F.col("text") if f.name == "text" else F.col("rest").getField(f.name).alias(f.name) for f in schema]
+    rest = rows.schema["__rest"].dataType.simpleString()
+    cleaned = rows.mapInPandas(run, f"text string, {added}, __rest {rest}")
+    columns = [F.col("text") if f.name == "text" else F.col("__rest").getField(f.name).alias(f.name) for f in schema]
     return cleaned.select(*columns, "n_sentences", "n_removed")
