@@ -82,7 +82,9 @@ def ledger(docs: DataFrame) -> DataFrame:
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
     counted = [name for name in MEASUREMENTS if name.startswith(("n_", "word_"))]
-    return rows.select("doc", *counted, failures.cast("bigint").alias("failures"))
+    # The one-row generator keeps later filters above it: pushed below, they would evaluate every rule once per use.
+    entry = F.struct(*counted, failures.cast("bigint").alias("failures"))
+    return rows.select("doc", F.inline(F.array(entry)))
 
 
 def passes(policy: str, failures: str = "failures") -> Column:
