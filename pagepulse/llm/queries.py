@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import bpe, mixing, quality, simhash, spans, token_files
+from pagepulse.llm import backoff, bpe, mixing, quality, simhash, spans, token_files, topk, toxicity
 from pagepulse.sources.tables import read_table
 from pagepulse.storage import new_folder
 
@@ -48,3 +48,21 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.tokenizer_definition(), outputs=())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = topk.whole_numbers(read_table(spark, data_dir, "embeddings"))
+    return topk.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold of five takes no part in learning."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.fit(docs, labels.where(~toxicity.in_fold("doc_id", 5)))
+    return toxicity.score(docs, model).withColumn("held_out", toxicity.in_fold("doc_id", 5))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one fold of ten takes no part in learning."""
+    return backoff.score_texts(read_table(spark, data_dir, "documents"), toxicity.in_fold("doc_id", 10))
