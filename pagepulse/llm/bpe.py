@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ BLANK_AFTER_SPACE = regex.compile(f" (?![^{WHITESPACE}])").search
 AT_OPENING_SPACE = regex.compile(f"(?: (?=[^{WHITESPACE}]))?(?:[^ ]| (?![^{WHITESPACE}]))+").findall
 
 # Entries of each cache generation; two generations are kept.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 # Longer pieces are rare and would fill the cache with text.
 CACHED_PIECE_CHARS = 64
 
@@ -62,18 +62,18 @@ OUTPUTS = {"ids": "array<int>", "decoded": "string"}
 
 
 class Cache(dict):
-    """Results of ``compute`` by text.
+    """Encoded texts, as packed 32-bit ids, by their text.
 
     When it is full, the entries become the old generation, from which those
     still in use are taken over; the rest is forgotten with the next change.
     """
 
-    def __init__(self, compute: Callable[[str], tuple[int, ...]]):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self.compute = compute
-        self.old: dict[str, tuple[int, ...]] = {}
+        self.old: dict[str, bytes] = {}
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> bytes:
         ids = self.old.get(text)
         if ids is None:
             ids = self.compute(text)
@@ -107,7 +107,6 @@ class BytePairCodec:
             if self.special
             else None
         )
-        self.tokens = Cache(self.encode_token)
         self.cache = Cache(self.encode_piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
@@ -134,26 +133,31 @@ class BytePairCodec:
                 heappush(queue, found << PLACE_BITS | h)
         return [s for s in symbols if s >= 0]
 
-    def encode_token(self, token: str) -> tuple[int, ...]:
-        return tuple(self.merge([self.byte_ids[b] for b in token.encode()]))
+    def encode_token(self, token: str) -> bytes:
+        return array("I", self.merge([self.byte_ids[b] for b in token.encode()])).tobytes()
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
+        # A space and letters are one pre-token, and a mark after them is another.
+        if piece[1:].isalpha() and piece[0] == " ":
+            return self.encode_token(piece)
+        if piece[-1] in ".,:;!?" and piece[1:-1].isalpha() and piece[0] == " ":
+            return self.cache[piece[:-1]] + self.cache[piece[-1]]
         tokens = SPLIT.findall(piece)
-        if len(tokens) == 1:
-            return self.tokens[piece]
-        return tuple(chain.from_iterable(map(self.tokens.__getitem__, tokens)))
+        return self.encode_token(piece) if len(tokens) == 1 else b"".join(map(self.cache.__getitem__, tokens))
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of the whole text; the strings of special tokens become their ids."""
+    def packed(self, text: str) -> bytes:
+        """Token ids of the whole text as 32-bit integers; the strings of special tokens become their ids."""
         if self.at_special is None or not self.at_special.search(text):
-            return list(chain.from_iterable(map(self.cache.__getitem__, pieces(text))))
-        ids: list[int] = []
-        for part in self.at_special.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                ids += chain.from_iterable(map(self.cache.__getitem__, pieces(part)))
-        return ids
+            return b"".join(map(self.cache.__getitem__, pieces(text)))
+        return b"".join(
+            array("I", [self.special[part]]).tobytes()
+            if part in self.special
+            else b"".join(map(self.cache.__getitem__, pieces(part)))
+            for part in self.at_special.split(text)
+        )
+
+    def encode(self, text: str) -> list[int]:
+        return array("I", self.packed(text)).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")

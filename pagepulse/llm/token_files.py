@@ -10,9 +10,9 @@ block whose ``first_doc`` and ``last_doc`` enclose it and expands one frame.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -34,20 +34,17 @@ BLOCKS = (
 )
 
 
-class LibraryEncoder:
-    """The ``tokenizers`` library's ids of whole texts; each distinct piece of text is encoded once."""
+class LibraryEncoder(bpe.BytePairCodec):
+    """Whole texts encoded by the ``tokenizers`` library's model; each distinct pre-token is encoded once."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cache = bpe.Cache(lambda piece: tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids))
+        super().__init__(definition)
+        self.model = Tokenizer.from_str(definition).model
+        self.symbols = [symbol for symbol, _ in sorted(bpe.byte_symbols().items(), key=lambda s: s[1])]
 
-    def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        return list(chain.from_iterable(map(self.cache.__getitem__, bpe.pieces(text))))
+    def encode_token(self, token: str) -> bytes:
+        shown = "".join(map(self.symbols.__getitem__, token.encode()))
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
 
 _encoders: dict[int, LibraryEncoder] = {}
@@ -63,19 +60,14 @@ def encoder_for(definition: str) -> LibraryEncoder:
 
 
 def train_dictionary(docs: DataFrame, definition: str, sample: int = 2000, longest: int = 4000) -> bytes:
-    """A dictionary from at most ``sample`` documents of 1 to ``longest`` characters, picked by hash.
+    """A dictionary from about ``sample`` documents of 1 to ``longest`` characters, picked by hash.
 
     Only short documents profit from a dictionary, so only they are sampled.
     It affects the size of the files, never their content.  Too few samples
     give an empty dictionary.
     """
-    rows = (
-        docs.where(F.length("text").between(1, longest))
-        .select(F.xxhash64("doc_id", "text").alias("pick"), "text")
-        .orderBy("pick")
-        .limit(sample)
-        .collect()
-    )
+    pick = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
+    rows = docs.where(F.length("text").between(1, longest) & (pick < sample)).select("text").limit(2 * sample).collect()
     tokenizer = Tokenizer.from_str(definition)
     samples = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([r["text"] for r in rows])]
     try:
@@ -101,7 +93,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         definition, dictionary = shared.value
-        encode = encoder_for(definition).encode
+        encode = encoder_for(definition).packed
+        end = array("I", [end_id]).tobytes()
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(level=level, dict_data=trained).compress
         shard = TaskContext.get().partitionId()
@@ -115,13 +108,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = encode(text)
-                ids.append(end_id)
-                frame = compress(np.array(ids, "<u4").tobytes())
-                frames.append((None if pd.isna(doc_id) else int(doc_id), tokens, len(ids), size, len(frame)))
+                ids = encode(text) + end
+                frame = compress(ids)
+                frames.append((None if pd.isna(doc_id) else int(doc_id), tokens, len(ids) // 4, size, len(frame)))
                 payload.append(frame)
                 size += len(frame)
-                tokens += len(ids)
+                tokens += len(ids) // 4
                 if size >= BLOCK_BYTES:
                     yield flush()
                     frames, payload, size, block = [], [], 0, block + 1
