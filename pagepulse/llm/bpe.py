@@ -30,7 +30,7 @@ BLANK_AFTER_SPACE = regex.compile(f" (?![^{WHITESPACE}])").search
 AT_OPENING_SPACE = regex.compile(f"(?: (?=[^{WHITESPACE}]))?(?:[^ ]| (?![^{WHITESPACE}]))+").findall
 
 # Entries of each cache generation; two generations are kept.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 700_000
 # Longer pieces are rare and would fill the cache with text.
 CACHED_PIECE_CHARS = 64
 

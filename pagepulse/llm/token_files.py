@@ -66,7 +66,7 @@ def train_dictionary(docs: DataFrame, definition: str, sample: int = 2000, longe
     It affects the size of the files, never their content.  Too few samples
     give an empty dictionary.
     """
-    pick = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
+    pick = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
     rows = docs.where(F.length("text").between(1, longest) & (pick < sample)).select("text").limit(2 * sample).collect()
     tokenizer = Tokenizer.from_str(definition)
     samples = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([r["text"] for r in rows])]
@@ -76,7 +76,7 @@ def train_dictionary(docs: DataFrame, definition: str, sample: int = 2000, longe
         return b""
 
 
-def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, level: int = 3) -> None:
+def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, level: int = 1) -> None:
     """Encode every whole text, append ``end_id`` and write the file set to the new folder ``path``.
 
     NULL texts count as empty and leave just the end id.  Rows come in
