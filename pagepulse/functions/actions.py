@@ -22,17 +22,13 @@ FIELD_COUNT = 6
 # Names of the six fields, in line order.
 FIELD_NAMES = ("date", "timestamp", "userid", "pageid", "plate", "behavior")
 
-# Trailing ASCII spaces only; ``\z`` is the true end of the text (``$`` would
-# also match before a final line terminator).
-TRAILING_SPACES = r" +\z"
-
 # Optional sign then ASCII digits, anchored at both ends of the token.
 LONG_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def action_tokens(line: Column) -> Column:
     """array<string> of the line's tokens."""
-    return F.split(F.regexp_replace(line, TRAILING_SPACES, ""), " ", -1)
+    return F.split(F.rtrim(line), " ", -1)
 
 
 def token(tokens: Column, n: int) -> Column:

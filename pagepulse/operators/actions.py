@@ -70,13 +70,28 @@ def top_action_pages(actions: DataFrame, k: int = 10) -> DataFrame:
     return top_k(views, k, score="views", tie="pageid").select("rank", "pageid", "views")
 
 
+# Milliseconds either side of 1970 that a timestamp, which counts microseconds, can hold; an hour is kept as a margin.
+LAST_MILLIS = (2**63 - 1) // 1000 - MILLIS_PER_HOUR
+
+
+def with_possible_time(actions: DataFrame) -> DataFrame:
+    """The actions whose epoch milliseconds a timestamp can hold."""
+    return actions.where(F.col("timestamp").between(-LAST_MILLIS, LAST_MILLIS))
+
+
 def registrations_per_hour(actions: DataFrame, behavior: str = "register") -> DataFrame:
-    """hour_start, n: matches per UTC hour of the action's own epoch-ms time."""
+    """hour_start, n: matches per UTC hour of the action's own epoch-ms time.
+
+    Actions at a time that no timestamp can hold belong to no hour.
+    """
     hour = floor_div(F.col("timestamp"), MILLIS_PER_HOUR)
-    counts = filter_behavior(actions, behavior).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    counts = with_possible_time(filter_behavior(actions, behavior)).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.timestamp_millis(F.col("hour") * MILLIS_PER_HOUR).alias("hour_start"), "n")
 
 
 def action_delay_millis(actions: DataFrame, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Adds ``delay_ms``: arrival time in epoch ms minus the action's own time."""
-    return actions.withColumn("delay_ms", epoch_millis(F.col(arrival_col)) - F.col("timestamp"))
+    """Adds ``delay_ms``: arrival time in epoch ms minus the action's own time.
+
+    NULL where the difference is beyond the bigint range.
+    """
+    return actions.withColumn("delay_ms", F.try_subtract(epoch_millis(F.col(arrival_col)), F.col("timestamp")))

@@ -109,21 +109,3 @@ def running_over_series(
     else:
         combined = F.greatest(F.col("__carry"), F.col("__local"))
     return joined.select(*df.columns, combined.alias(out_col))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from there.
-
-    Used for small aggregated inputs that several branches of a plan read:
-    they are computed once, and the lineage behind them is cut, so a lost
-    executor does not send the recomputation back to the raw scan.  Without
-    a configured checkpoint folder the DataFrame is returned as it is.
-    """
-    try:
-        folder = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        # sessions without a local SparkContext (Spark Connect) only expose the setting
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
-    return df.checkpoint(eager=True)

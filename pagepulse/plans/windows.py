@@ -140,7 +140,7 @@ def distinct_registration_lines_per_window(spark: SparkSession, data_dir: str) -
         action_ops.parse_actions(
             read_table(spark, data_dir, "action_log")
             .select("value", "arrival_ts")
-            .withColumn("line", F.regexp_replace("value", r" +\z", "")),
+            .withColumn("line", F.rtrim("value")),
             on_malformed="drop",
         ),
         REGISTER,
@@ -196,9 +196,10 @@ def event_time_registration_windows(spark: SparkSession, data_dir: str) -> DataF
 
     Landing batches are taken in ascending order as micro-batches with a
     10-minute watermark on event time; matches behind the watermark of
-    their batch are dropped for the windows that had already closed.
+    their batch are dropped for the windows that had already closed, and so
+    are actions at a time that no timestamp can hold.
     """
-    matches = action_ops.filter_behavior(typed_actions(spark, data_dir), REGISTER)
+    matches = action_ops.with_possible_time(action_ops.filter_behavior(typed_actions(spark, data_dir), REGISTER))
     event_us = F.col("timestamp") * F.lit(MICROS_PER_MILLI)
     return ops.watermarked_event_windows(matches, event_us, TEN_SECONDS_BY_FIVE, EVENT_TIME_DELAY_US)
 

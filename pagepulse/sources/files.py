@@ -19,14 +19,15 @@ BATCH_FOLDER = r"/batch=([0-9]+)/"
 
 
 def _root_path(root: str) -> str:
-    """The path part of a landing root, as it appears inside file URIs."""
+    """The store and path of a landing root, as they appear inside file URIs."""
     parsed = urlparse(root)
-    path = parsed.path if parsed.scheme else os.path.abspath(root)
+    path = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(root)
     return path.rstrip("/") + "/"
 
 
 def _relative_path(file_path: Column, root: str) -> Column:
-    decoded = F.url_decode(file_path)
+    # url_decode reads form data, where a plus sign means a space
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     prefix = _root_path(root)
     start = F.locate(prefix, decoded)
     return F.substring(decoded, start + F.lit(len(prefix)), F.lit(2**31 - 1))

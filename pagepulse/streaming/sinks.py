@@ -8,22 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagepulse.storage import checkpoint_folder
+
 EPOCH = "epoch"
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int, batch_col: str = EPOCH) -> None:
     """Write ``df`` as partition ``batch_col=batch_id`` of the Parquet table at ``table_path``.
 
-    Dynamic partition overwrite replaces only that partition, so writing a
-    batch again (a replayed micro-batch) leaves one copy of its rows.
+    The partition's own folder is replaced, so writing a batch again (a
+    replayed micro-batch) leaves one copy of its rows, or none if it is empty.
     """
-    (
-        df.withColumn(batch_col, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(table_path)
-    )
+    df.write.mode("overwrite").parquet(f"{table_path}/{batch_col}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
@@ -46,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             # sessions without a local SparkContext (Spark Connect)
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared checkpoint folder")
+        root = checkpoint_folder(spark).removeprefix("file:")
     return root
 
 

@@ -26,10 +26,6 @@ def _session() -> SparkSession:
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getConf().get("spark.checkpoint.dir", None) and not spark.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagepulse-ck-", dir="/tmp"))
     return spark
 
 
