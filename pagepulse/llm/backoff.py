@@ -19,14 +19,17 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.storage import write_and_reread
 
-BLOCK_TOKENS = 2_000_000
-SLICE_CHARS = 20_000_000
+BLOCK_TOKENS = 1_500_000
+SLICE_CHARS = 5_000_000
+# Hashes of pairs keep their upper 48 bits: of n distinct pairs, n / 2**48 of them share a count with another.
+PAIR_MASK = np.uint64(0xFFFFFFFFFFFF0000)
 UNIGRAM_EXTRA = 0.1
 # Two states that no word can name, because they hold a blank: before the first word, and the end of a text.
 START, END = b" start", b" end"
@@ -39,6 +42,27 @@ SCORES = (
 )
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, all first bytes first, then all second ones and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, whose upper bytes are mostly zero."""
+    return pack(np.diff(keys, prepend=np.zeros(1, np.uint64)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
@@ -48,7 +72,7 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         h = (left ^ (right >> np.uint64(29)) ^ (right << np.uint64(35))) * np.uint64(0x9E3779B97F4A7C15)
         h = (h ^ (h >> np.uint64(32)) ^ right) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(32))
+        return (h ^ (h >> np.uint64(32))) & PAIR_MASK
 
 
 def _arcs(tokens: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,14 +106,15 @@ def _count_blocks(slices: int):
         pair_counts = np.bincount(place[trained], minlength=len(pairs)).astype(np.int32)
         order = np.argsort(words, kind="stable")
         word_counts = np.bincount(tokens[trained], minlength=len(words)).astype(np.int32)[order]
-        word_edges, pair_edges = _sliced(words[order], slices), _sliced(pairs, slices)
+        ordered = words[order]
+        word_edges, pair_edges = _sliced(ordered, slices), _sliced(pairs, slices)
         rows = []
         for i in range(slices):
             w, p = slice(*word_edges[i : i + 2]), slice(*pair_edges[i : i + 2])
-            parts = (words[order][w], word_counts[w], pairs[p], pair_counts[p])
-            rows.append((block, i, *(part.tobytes() for part in parts), *[None] * 6))
+            parts = (pack_sorted(ordered[w]), pack(word_counts[w]), pack_sorted(pairs[p]), pack(pair_counts[p]))
+            rows.append((block, i, *parts, *[None] * 6))
         texts = (np.array([d[0] for d in docs], np.int64), np.array([d[1] for d in docs]), held_out, lengths, tokens, words)
-        rows.append((block, None, *[None] * 4, *(part.tobytes() for part in texts)))
+        rows.append((block, None, *[None] * 4, *map(pack, texts)))
         return pd.DataFrame(rows, columns=_names(f"{BLOCKS}, {TEXTS}")).astype({"slice": "Int32"})
 
     class Vocabulary(dict):
@@ -120,12 +145,12 @@ def _merge_slice(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up the counts of one slice over all blocks; each block gets the totals of its own words and pairs."""
     totals = {}
     for keys, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
-        parts = [np.frombuffer(k, np.uint64) for k in rows[keys]]
-        added = np.concatenate([np.frombuffer(c, np.int32) for c in rows[counts]])
+        parts = [unpack_sorted(k) for k in rows[keys]]
+        added = np.concatenate([unpack(c, np.int32) for c in rows[counts]])
         distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
         total = np.bincount(place, weights=added, minlength=len(distinct)).astype(np.int64)
         ends = np.cumsum([len(p) for p in parts])
-        totals[keys] = (total, [own.tobytes() for own in np.split(total[place], ends[:-1])])
+        totals[keys] = (total, [pack(own) for own in np.split(total[place], ends[:-1])])
     known = totals["words"][0]
     return pd.DataFrame(
         {
@@ -146,14 +171,14 @@ def _score_blocks(n: int, v: int, strength: float):
         for batch in batches:
             for row in batch.itertuples(index=False):
                 totals = sorted(row.totals, key=lambda t: t["slice"])
-                lengths, tokens = np.frombuffer(row.lengths, np.int64), np.frombuffer(row.tokens, np.int32)
-                vocabulary = np.frombuffer(row.vocabulary, np.uint64)
+                lengths, tokens = unpack(row.lengths, np.int64), unpack(row.tokens, np.int32)
+                vocabulary = unpack(row.vocabulary, np.uint64)
                 seen = np.empty(len(vocabulary), np.int64)
-                seen[np.argsort(vocabulary, kind="stable")] = np.frombuffer(
-                    b"".join(t["word_totals"] for t in totals), np.int64
+                seen[np.argsort(vocabulary, kind="stable")] = np.concatenate(
+                    [unpack(t["word_totals"], np.int64) for t in totals]
                 )
                 before, place, _ = _arcs(tokens, lengths, vocabulary)
-                followed = np.frombuffer(b"".join(t["pair_totals"] for t in totals), np.int64)[place]
+                followed = np.concatenate([unpack(t["pair_totals"], np.int64) for t in totals])[place]
                 # Every training text has one end, and so one start.
                 visits = seen.copy()
                 visits[0], visits[1] = seen[1], 0
@@ -168,9 +193,9 @@ def _score_blocks(n: int, v: int, strength: float):
                 yield pd.DataFrame(
                     {
                         "doc_id": pd.arrays.IntegerArray(
-                            np.frombuffer(row.doc_ids, np.int64).copy(), np.frombuffer(row.no_id, bool).copy()
+                            unpack(row.doc_ids, np.int64), unpack(row.no_id, bool)
                         ),
-                        "held_out": np.frombuffer(row.held_out, bool),
+                        "held_out": unpack(row.held_out, bool),
                         "n_tokens": lengths,
                         "n_known": np.add.reduceat((seen[tokens] > 0).astype(np.int64), starts),
                         "train_tokens": n,
