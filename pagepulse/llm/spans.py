@@ -21,7 +21,8 @@ from pagepulse.storage import write_and_reread
 
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 WORD = re.compile(r"\s*\S+\s*")
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 # Stands for a missing doc_id when the first holder of a span is chosen: the last of all.
 NO_ID = (1 << 63) - 1
 
@@ -65,11 +66,13 @@ def span_hashes(parts: list[str], min_sentences: int, min_words: int) -> tuple[n
         np.uint64,
         len(places),
     )
-    # A span's hash is a polynomial in its sentences' hashes, from differences of prefix sums scaled to one power.
+    # A span's hash is a polynomial in its sentences' hashes: a difference of prefix sums, divided by the power of the
+    # place where it begins.
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(places) + 1, BASE, np.uint64))
-        prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers[:-1], dtype=np.uint64)])
-        hashes = (prefix[ends] - prefix[starts]) * powers[::-1][starts] + (ends - starts).astype(np.uint64)
+        powers = np.cumprod(np.full(len(places), BASE, np.uint64), dtype=np.uint64)
+        shifts = np.cumprod(np.full(len(places), INVERSE, np.uint64), dtype=np.uint64)
+        prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers, dtype=np.uint64)])
+        hashes = (prefix[ends] - prefix[starts]) * shifts[starts] + (ends - starts).astype(np.uint64)
     return places[starts], places[ends - 1], hashes.view(np.int64)
 
 
