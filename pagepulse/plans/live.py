@@ -8,18 +8,37 @@ again resumes where it ended.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators import records as record_ops
 from pagepulse.operators.windows import Sliding
 from pagepulse.sources.files import stream_lines
-from pagepulse.sources.kafka import kafka_stream
+from pagepulse.sources.kafka import kafka_stream, starting_offsets_json
 from pagepulse.streaming import jobs
 from pagepulse.streaming import windows as window_jobs
 from pagepulse.streaming.commits import Committer
 
+# Records and files that one micro-batch takes at most, so that a long backlog is worked off in steps.
+MAX_OFFSETS = 50_000_000
+MAX_FILES = 10_000
+
+
+def group_start(commits: DataFrame, group_id: str, partitions: Mapping[str, int]) -> str:
+    """``starting_offsets`` at a group's last commits; partitions without one start at the earliest record.
+
+    ``partitions`` names the number of partitions of each topic, because the
+    source wants a position for every one of them.
+    """
+    own = commits.where((F.col("group_id") == group_id) & F.col("topic").isin(*partitions))
+    positions: dict[str, dict[int, int | None]] = {t: dict.fromkeys(range(n)) for t, n in partitions.items()}
+    for row in record_ops.latest_group_offsets(own).collect():  # one row per topic partition
+        positions[row["topic"]][row["partition"]] = row["committed_offset"]
+    return starting_offsets_json(positions)
+
 
 def top_pages_per_batch_from_topic(
     spark: SparkSession,
@@ -28,12 +47,13 @@ def top_pages_per_batch_from_topic(
     out: str,
     checkpoint: str,
     interval_s: int = 2,
-    max_offsets_per_trigger: int | None = None,
     on_malformed: str = "fail",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
     """Per-batch page counts from an access topic; read the top k with
     ``jobs.read_page_counts`` and ``operators.pages.top_pages_per_batch``."""
-    records = kafka_stream(spark, bootstrap_servers, [topic], max_offsets_per_trigger=max_offsets_per_trigger)
+    records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
     return jobs.topic_page_counts_job(
         records,
         out,
@@ -54,10 +74,12 @@ def running_top_pages_from_topic(
     committer: Committer,
     interval_s: int = 2,
     on_malformed: str = "fail",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
     """All-time page totals from an access topic, with offset ranges and group
     commits after each batch; read the leaders with ``jobs.read_topic_leaders``."""
-    records = kafka_stream(spark, bootstrap_servers, [topic])
+    records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
     return jobs.topic_page_counts_job(
         records,
         out,
@@ -70,6 +92,25 @@ def running_top_pages_from_topic(
     )
 
 
+def running_leaders_from_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    out: str,
+    checkpoint: str,
+    k: int = 2,
+    interval_s: int = 2,
+    on_malformed: str = "fail",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = MAX_OFFSETS,
+) -> StreamingQuery:
+    """The all-time top k of an access topic after every micro-batch, from totals kept in the query's state;
+    read it with ``jobs.read_leaders``."""
+    records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
+    lines = record_ops.record_lines(records, on_malformed=on_malformed)
+    return jobs.page_totals_job(lines, out, checkpoint, {"processingTime": f"{interval_s} seconds"}, on_malformed, k)
+
+
 def live_top_pages_from_topic(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -79,9 +120,11 @@ def live_top_pages_from_topic(
     k: int = 2,
     interval_s: int = 2,
     on_malformed: str = "fail",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
     """Top k pages of every processing-time micro-batch of an access topic."""
-    records = kafka_stream(spark, bootstrap_servers, [topic])
+    records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
     return jobs.live_top_pages_job(records, out, checkpoint, k, f"{interval_s} seconds", on_malformed)
 
 
@@ -95,6 +138,7 @@ def registration_count_from_landing(
     interval_s: int = 5,
     heartbeat: bool = True,
     on_malformed: str = "fail",
+    max_files_per_trigger: int = MAX_FILES,
 ) -> StreamingQuery:
     """Live registration count per window of wall-clock arrival from a landing folder.
 
@@ -102,7 +146,7 @@ def registration_count_from_landing(
     job keeps per-bucket subtotals stamped with arrival time (read them with
     ``streaming.windows.read_registration_windows``).
     """
-    lines = stream_lines(spark, landing_root)
+    lines = stream_lines(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     if heartbeat:
         return window_jobs.live_windows_job(
             spark,
@@ -130,6 +174,8 @@ def registration_count_from_topic(
     typed: bool = True,
     interval_s: int = 5,
     on_malformed: str = "fail",
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
     """Registration count per window of record time from a user-action topic.
 
@@ -137,7 +183,7 @@ def registration_count_from_topic(
     with ``from_first_match=True`` gives the incremental form that stays
     silent until the first registration.
     """
-    records = kafka_stream(spark, bootstrap_servers, [topic])
+    records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
     lines = record_ops.record_lines(records, on_malformed=on_malformed).select(
         "value", F.col("timestamp").alias("record_ts")
     )

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pagepulse.operators import pages as page_ops
 from pagepulse.operators import records as record_ops
 from pagepulse.streaming.commits import Committer
-from pagepulse.streaming.sinks import EPOCH, read_batches, write_batch
+from pagepulse.streaming.sinks import EPOCH, persisted, read_batches, write_batch
 
 PAGE_COUNTS = "page_counts"
 FILES = "files"
 TOTALS = "page_totals"
+LEADERS = "leaders"
 OFFSETS = "offsets"
 LINES = "lines"
 RECORDS = "records"
@@ -32,6 +33,7 @@ SPAN = "span"
 PAGE_COUNTS_SCHEMA = "batch_id bigint, page string, hits bigint, epoch bigint"
 FILES_SCHEMA = "batch_id bigint, source_file string, lines bigint, kind string, epoch bigint"
 TOTALS_SCHEMA = "page string, hits bigint, epoch bigint"
+LEADERS_SCHEMA = "rank int, page string, hits bigint, batch_id bigint"
 OFFSETS_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint, epoch bigint"
 LINES_SCHEMA = "value string, source_file string, epoch bigint"
 SPAN_SCHEMA = "lo bigint, hi bigint, epoch bigint"
@@ -86,12 +88,11 @@ def landing_page_counts_job(
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed=on_malformed)
-        write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
-        files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
-        write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
-        batch.unpersist()
+        with persisted(batch):
+            pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed=on_malformed)
+            write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
+            files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
+            write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
 
     return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
 
@@ -118,18 +119,32 @@ def landing_lines_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict
 
 
 def page_totals_job(
-    lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, on_malformed: str = "fail"
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    on_malformed: str = "fail",
+    k: int = 2,
 ) -> StreamingQuery:
-    """Running hits per page kept in the query's checkpointed aggregation state.
+    """Running hits per page, kept in the query's checkpointed aggregation state, and the top ``k``.
 
     Runs in update mode: each micro-batch writes only the pages it changed,
-    with their new totals.  State and consumed files are restored together
-    from the checkpoint on restart.
+    with their new totals.  Totals never fall, so the new leaders are among
+    the previous ones and the changed pages; no history is counted again.
+    Only the micro-batch before is read, so a replay writes the same rows.
+    State and consumed input are restored together from the checkpoint on
+    restart; keep ``out`` and ``k`` with the checkpoint.
     """
     totals = page_ops.page_hits(page_ops.extract_pages(lines.select("value"), on_malformed=on_malformed))
 
     def process(batch: DataFrame, epoch: int) -> None:
         write_batch(batch, table_path(out, TOTALS), epoch)
+        read, leaders = batch.sparkSession.read, table_path(out, LEADERS)
+        known = read.schema("page string, hits bigint").parquet(f"{table_path(out, TOTALS)}/{EPOCH}={epoch}")
+        if epoch > 0:
+            known = known.union(read.schema(known.schema).parquet(f"{leaders}/batch_id={epoch - 1}"))
+        latest = known.groupBy("page").agg(F.max("hits").alias("hits"))
+        write_batch(page_ops.top_pages(latest, k), leaders, epoch, batch_col="batch_id")
 
     return start_query(totals, process, checkpoint, trigger or {"availableNow": True}, output_mode="update")
 
@@ -156,6 +171,11 @@ def read_page_totals(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy("page").agg(F.max_by("hits", EPOCH).alias("hits"))
 
 
+def read_leaders(spark: SparkSession, out: str) -> DataFrame:
+    """batch_id, rank, page, hits: the all-time leaders that :func:`page_totals_job` wrote after each micro-batch."""
+    return read_batches(spark, table_path(out, LEADERS), LEADERS_SCHEMA).select("batch_id", "rank", "page", "hits")
+
+
 def read_running_changes(spark: SparkSession, out: str) -> DataFrame:
     """batch_id, page, hits: a page's running total at every batch in which it has hits."""
     return page_ops.running_totals_at_changes(read_page_counts(spark, out))
@@ -198,21 +218,20 @@ def topic_page_counts_job(
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        pages = _topic_pages(batch, interval_ms, on_malformed)
-        write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
-        batch_of = record_ops.record_batch_id(F.col("timestamp"), interval_ms)
-        span = batch.agg(F.min(batch_of).alias("lo"), F.max(batch_of).alias("hi")).where(F.col("lo").isNotNull())
-        write_batch(span, table_path(out, SPAN), epoch)
-        ranges = batch.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"),
-            (F.max("offset") + 1).alias("until_offset"),
-            F.count(F.lit(1)).alias("records"),
-        )
-        write_batch(ranges, table_path(out, OFFSETS), epoch)
-        if committer is not None and group_id is not None:
-            committer.commit(group_id, ranges.select("topic", "partition", "until_offset"), epoch)
-        batch.unpersist()
+        with persisted(batch):
+            pages = _topic_pages(batch, interval_ms, on_malformed)
+            write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
+            batch_of = record_ops.record_batch_id(F.col("timestamp"), interval_ms)
+            span = batch.agg(F.min(batch_of).alias("lo"), F.max(batch_of).alias("hi")).where(F.col("lo").isNotNull())
+            write_batch(span, table_path(out, SPAN), epoch)
+            ranges = batch.groupBy("topic", "partition").agg(
+                F.min("offset").alias("from_offset"),
+                (F.max("offset") + 1).alias("until_offset"),
+                F.count(F.lit(1)).alias("records"),
+            )
+            write_batch(ranges, table_path(out, OFFSETS), epoch)
+            if committer is not None and group_id is not None:
+                committer.commit(group_id, ranges.select("topic", "partition", "until_offset"), epoch)
 
     return start_query(records, process, checkpoint, trigger or {"availableNow": True})
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,18 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int, batch_col: str =
 
 
 def read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """All partitions of a batch-tagged table; an empty table before the first batch."""
+    """All partitions of a batch-tagged table; a path where no batch was ever written is an error."""
+    return spark.read.schema(schema).parquet(table_path)
+
+
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[None]:
+    """Keep ``batch`` cached for several writes; it is released even if one of them fails."""
+    batch.persist()
     try:
-        return spark.read.schema(schema).parquet(table_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        yield
+    finally:
+        batch.unpersist()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

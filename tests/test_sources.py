@@ -3,8 +3,103 @@
 from __future__ import annotations
 
 import json
+import os
 
-from pagepulse.sources.kafka import EARLIEST, KAFKA_SCHEMA, starting_offsets_json
+import pytest
+
+from pagepulse.plans import jobs as batch_jobs
+from pagepulse.plans import live
+from pagepulse.sources.kafka import EARLIEST, KAFKA_SCHEMA, kafka_batch, kafka_stream, starting_offsets_json
+from pagepulse.streaming.sinks import read_batches
+
+
+class Reader:
+    """Stands for a session and its readers; keeps the settings that a source is given."""
+
+    def __init__(self):
+        self.settings = {}
+        self.read = self.readStream = self
+
+    def format(self, name):
+        self.settings["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.settings[name] = value
+        return self
+
+    def load(self):
+        return self.settings
+
+
+def test_topic_stream_settings():
+    assert kafka_stream(Reader(), "a:1,b:2", ["x", "y"], max_offsets_per_trigger=7, options={"minPartitions": "9"}) == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "x,y",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "7",
+        "minPartitions": "9",
+    }
+
+
+def test_bounded_topic_settings():
+    assert kafka_batch(Reader(), "a:1", "x") == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "a:1",
+        "subscribe": "x",
+        "startingOffsets": "earliest",
+        "endingOffsets": "latest",
+    }
+
+
+def test_a_group_starts_at_its_last_commits(spark):
+    commits = spark.createDataFrame(
+        [("g", "x", 0, 5, 1), ("g", "x", 0, 3, 2), ("other", "x", 1, 9, 3), ("g", "z", 0, 4, 1)],
+        "group_id string, topic string, partition int, committed_offset bigint, commit_ts int",
+    )
+    assert json.loads(live.group_start(commits, "g", {"x": 2, "y": 1})) == {
+        "x": {"0": 3, "1": EARLIEST},
+        "y": {"0": EARLIEST},
+    }
+
+
+LAUNCHERS = {
+    live.top_pages_per_batch_from_topic: {},
+    live.running_top_pages_from_topic: {"group_id": "g", "committer": None},
+    live.running_leaders_from_topic: {},
+    live.live_top_pages_from_topic: {},
+    live.registration_count_from_topic: {"window": live.Sliding(10, 5)},
+}
+
+
+@pytest.mark.parametrize("launch", LAUNCHERS, ids=lambda f: f.__name__)
+def test_topic_jobs_limit_their_micro_batches_and_start_where_told(launch, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def source(spark, servers, topics, starting_offsets, max_offsets_per_trigger):
+        raise Asked(servers, topics, starting_offsets, max_offsets_per_trigger)
+
+    monkeypatch.setattr(live, "kafka_stream", source)
+    with pytest.raises(Asked) as asked:
+        launch(None, "a:1", "x", "out", "checkpoint", starting_offsets="{}", **LAUNCHERS[launch])
+    assert asked.value.args == ("a:1", "x", "{}", live.MAX_OFFSETS)
+
+
+def test_top_pages_of_a_retained_topic(spark, scratch, monkeypatch):
+    # made-up records with the columns that a topic's records have
+    lines = ['h "GET /a.jsp HTTP/1.1" 200 1', 'h "GET /b.jsp HTTP/1.1" 200 1', 'h "GET /b.jsp HTTP/1.1" 200 1']
+    rows = [(None, line.encode(), "x", 0, i, None, 0) for i, line in enumerate(lines)]
+    monkeypatch.setattr(batch_jobs, "kafka_batch", lambda *source: spark.createDataFrame(rows, KAFKA_SCHEMA))
+    top = batch_jobs.topic_top_pages(spark, "a:1", "x", os.path.join(scratch, "top"))
+    assert sorted(tuple(r) for r in top.collect()) == [(1, "b.jsp", 2), (2, "a.jsp", 1)]
+
+
+def test_a_mistyped_result_path_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_batches(spark, os.path.join(scratch, "nowhere"), "page string").collect()
 
 
 def test_starting_offsets_from_committed_positions():

@@ -91,6 +91,15 @@ def test_page_totals_state_survives_restarts(spark, scratch):
     )
     want = page_ops.page_hits(page_ops.extract_pages(read_lines(spark, landing).select("value"), "drop"))
     assert normalise(spark_rows(jobs.read_page_totals(spark, out))) == normalise(spark_rows(want))
+    # the leaders after each micro-batch are those of all totals written so far
+    totals = [tuple(r) for r in read_batches(spark, os.path.join(out, jobs.TOTALS), jobs.TOTALS_SCHEMA).collect()]
+    leaders = []
+    for last in sorted({epoch for *_, epoch in totals}):
+        latest = {page: hits for page, hits, epoch in sorted(totals, key=lambda r: r[2]) if epoch <= last}
+        best = sorted(latest.items(), key=lambda r: (-r[1], r[0]))[:2]
+        leaders += [(last, i + 1, page, hits) for i, (page, hits) in enumerate(best)]
+    assert len({batch for batch, *_ in leaders}) >= 3
+    assert sorted(tuple(r) for r in jobs.read_leaders(spark, out).collect()) == leaders
 
 
 def test_write_results_replaces_a_redelivered_batch(spark, scratch):
