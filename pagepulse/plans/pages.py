@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.access import access_reject_reason
 from pagepulse.operators import pages as ops
 from pagepulse.plans.sql import ACCESS_PAGES_CTE
 from pagepulse.sources.tables import read_table
+from pagepulse.storage import materialize
 
 K_TOP = 2
 
@@ -22,14 +22,9 @@ def valid_pages(spark: SparkSession, data_dir: str, on_malformed: str = "drop")
     return ops.extract_pages(lines, on_malformed=on_malformed)
 
 
-def _batch_bounds(spark: SparkSession, data_dir: str) -> tuple[int | None, int | None]:
-    """(first batch with a valid line, last batch of the table) in one pass."""
-    lines = read_table(spark, data_dir, "access_log")
-    row = lines.agg(
-        F.min(F.when(access_reject_reason(F.col("value")).isNull(), F.col("batch_id"))).alias("lo"),
-        F.max("batch_id").alias("hi"),
-    ).first()
-    return row["lo"], row["hi"]
+def _last_batch(spark: SparkSession, data_dir: str) -> int | None:
+    """The last batch of the table, valid lines or not; reads no text."""
+    return read_table(spark, data_dir, "access_log").agg(F.max("batch_id")).first()[0]
 
 
 def extract_pages(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
@@ -92,7 +87,7 @@ TOP_PAGES_PER_BATCH_SQL = (
 
 def running_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, page, hits: cumulative views after every batch, pages never expire."""
-    _, last = _batch_bounds(spark, data_dir)
+    last = _last_batch(spark, data_dir)
     per_batch = page_hits_per_batch(spark, data_dir)
     if last is None:
         return per_batch.limit(0)
@@ -112,11 +107,11 @@ RUNNING_PAGE_HITS_SQL = (
 
 def running_top_pages(spark: SparkSession, data_dir: str, k: int = K_TOP) -> DataFrame:
     """batch_id, rank, page, hits: all-time top k after every batch, empty batches included."""
-    first, last = _batch_bounds(spark, data_dir)
-    per_batch = page_hits_per_batch(spark, data_dir)
+    per_batch = materialize(page_hits_per_batch(spark, data_dir))
+    first = per_batch.agg(F.min("batch_id")).first()[0]
     if first is None:
         return ops.top_pages_per_batch(per_batch, k).limit(0)
-    return ops.running_top_pages(spark, per_batch, first, last, k)
+    return ops.running_top_pages(spark, per_batch, first, _last_batch(spark, data_dir), k)
 
 
 RUNNING_TOP_PAGES_SQL = (
@@ -129,7 +124,7 @@ RUNNING_TOP_PAGES_SQL = (
 
 def new_pages_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """batch_id, new_pages, total_pages: growth of the set of distinct pages."""
-    _, last = _batch_bounds(spark, data_dir)
+    last = _last_batch(spark, data_dir)
     return ops.new_pages_per_batch(spark, valid_pages(spark, data_dir), last if last is not None else 0)
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pagepulse.operators import quality as ops
 from pagepulse.plans.sql import ACCESS_PAGES_CTE, ACTION_TOKENS_CTE
 from pagepulse.sources.tables import read_table
+from pagepulse.storage import write_and_reread
 
 
 def quarantine_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """value, batch_id, source_file, reason of every access line that yields no page."""
-    return ops.quarantine_access_lines(read_table(spark, data_dir, "access_log"))
+    """value, batch_id, source_file, reason of every access line that yields no page, kept as a table of their own."""
+    rejected = ops.quarantine_access_lines(read_table(spark, data_dir, "access_log"))
+    return write_and_reread(rejected, "quarantined-access-lines")
 
 
 QUARANTINE_ACCESS_LINES_SQL = (
@@ -22,8 +24,9 @@ QUARANTINE_ACCESS_LINES_SQL = (
 
 
 def quarantine_action_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """value, batch_id, source_file, reason of every action line that can not be typed."""
-    return ops.quarantine_action_lines(read_table(spark, data_dir, "action_log"))
+    """value, batch_id, source_file, reason of every action line that can not be typed, kept as a table of their own."""
+    rejected = ops.quarantine_action_lines(read_table(spark, data_dir, "action_log"))
+    return write_and_reread(rejected, "quarantined-action-lines")
 
 
 QUARANTINE_ACTION_LINES_SQL = (

@@ -16,6 +16,7 @@ from pagepulse.operators import records as ops
 from pagepulse.operators import windows as window_ops
 from pagepulse.operators.windows import TEN_SECONDS_BY_FIVE
 from pagepulse.sources.tables import read_table
+from pagepulse.storage import write_and_reread
 
 ACCESS_TOPIC = "web-access"
 ACTION_TOPIC = "user-actions"
@@ -55,8 +56,9 @@ OFFSET_RANGES_SQL = (
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """topic, partition, offset, value, reason of every record its topic's parser rejects."""
-    return ops.quarantine_records(_records(spark, data_dir), ACCESS_TOPIC, ACTION_TOPIC)
+    """topic, partition, offset, value, reason of every record its topic's parser rejects, kept as a table."""
+    rejected = ops.quarantine_records(_records(spark, data_dir), ACCESS_TOPIC, ACTION_TOPIC)
+    return write_and_reread(rejected, "quarantined-records")
 
 
 def latest_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
