@@ -29,6 +29,9 @@ SPLIT = regex.compile(
 BLANK_AFTER_SPACE = regex.compile(f" (?![^{WHITESPACE}])").search
 AT_OPENING_SPACE = regex.compile(f"(?: (?=[^{WHITESPACE}]))?(?:[^ ]| (?![^{WHITESPACE}]))+").findall
 
+# Columns that can be asked for beside the digests.
+OUTPUTS = {"ids": "array<int>", "decoded": "string"}
+
 # Entries of each cache generation; two generations are kept.
 CACHED_PIECES = 700_000
 # Longer pieces are rare and would fill the cache with text.
@@ -58,8 +61,6 @@ def pieces(text: str) -> list[str]:
     opened = [" " + part for part in rest]
     return [head, *opened] if head else opened
 
-OUTPUTS = {"ids": "array<int>", "decoded": "string"}
-
 
 class Cache(dict):
     """Encoded texts, as packed 32-bit ids, by their text.
