@@ -7,9 +7,7 @@ the sentences that it covers are removed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,36 +17,53 @@ from pyspark.sql import functions as F
 
 from pagepulse.storage import write_and_reread
 
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-WORD = re.compile(r"\s*\S+\s*")
+# Words without a sentence end among which one cut is certain; a power of two.
+WINDOW = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+POWERS = np.array([pow(BASE, i + 1, 1 << 64) for i in range(64)], np.uint64)
+# Of each character up to the last blank one: 1 for blank, 2 for the end of a sentence, 3 for both.
+KINDS = np.array([chr(c).isspace() + 2 * (chr(c) in ".!?\n") for c in range(0x3002)], np.uint8)
 # Stands for a missing doc_id when the first holder of a span is chosen: the last of all.
 NO_ID = (1 << 63) - 1
 
 
-def sentences(text: str, long_sentence: int = 16) -> list[str]:
-    """Cut ``text`` into sentences; joined together they are the text again.
+def sentences(text: str) -> list[str]:
+    """Cut ``text`` into short sentences; joined together they are the text again.
 
-    A sentence ends after ``.``, ``!``, ``?`` or a line break.  One of more
-    than ``long_sentence`` words is cut further, after words that their own
-    hash picks (one in eight), so a passage is cut alike wherever it stands,
-    even in the middle of a longer sentence.
+    A sentence ends after ``.``, ``!``, ``?`` or a line break, and after the
+    word with the smallest hash (the last of equals) in every window of
+    ``WINDOW`` words within it.  So none has more than ``WINDOW`` words, and a
+    passage is cut alike wherever it stands, even in the middle of a longer
+    sentence: only before its first and after its last common cut, which are
+    at most ``WINDOW`` words from its edges, can the cuts differ.
     """
-    out = []
-    for sentence in SENTENCE.findall(text):
-        if sentence.count(" ") < long_sentence:
-            out.append(sentence)
-            continue
-        start = end = 0
-        for word in WORD.finditer(sentence):
-            end = word.end()
-            if crc32(word.group().strip().encode("utf-8", "surrogatepass")) % 8 == 0:
-                out.append(sentence[start:end])
-                start = end
-        if start < len(sentence):
-            out.append(sentence[start:])
-    return out
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = KINDS[np.minimum(chars, len(KINDS) - 1)]
+    blank, mark = (kinds & 1) > 0, kinds == 2
+    begins = ~blank
+    begins[1:] &= blank[:-1] | (mark[:-1] & ~mark[1:])
+    words = np.flatnonzero(begins)
+    if not len(words):
+        return [text] if text else []
+    ends = np.logical_or.reduceat(kinds >= 2, words)
+    ends[-1] = True
+    if len(words) >= WINDOW:
+        places = np.arange(words[0], len(chars)) - np.repeat(words, np.diff(words, append=len(chars)))
+        letters = np.where(blank, 0, chars)[words[0] :].astype(np.uint64) * POWERS[places % len(POWERS)]
+        hashes = np.add.reduceat(letters, words - words[0])
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE) >> np.uint64(32)
+        # The lower half makes the last of equal words the smallest and tells where it stands.
+        smallest = (hashes << np.uint64(32)) | np.arange(len(words), 0, -1).astype(np.uint64)
+        width = 1
+        while width < WINDOW:
+            smallest = np.minimum(smallest[:-width], smallest[width:])
+            width *= 2
+        sentence = np.cumsum(ends) - ends
+        smallest = smallest[sentence[: len(smallest)] == sentence[WINDOW - 1 :]]
+        ends[len(words) - (smallest & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    edges = [0, *words[1:][ends[:-1]].tolist(), len(text)]
+    return [text[i:j] for i, j in zip(edges, edges[1:])]
 
 
 def span_hashes(parts: list[str], min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -107,6 +107,15 @@ def test_repeated_passage_stays_in_the_first_document_only(docs):
     assert all(prose(i, 50) in found[i - 1].text for i in (10, 11, 12))
 
 
+def test_passage_in_mid_sentence_is_found_wherever_it_stands():
+    rng = random.Random(8)
+    plain = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.randint(0, 99)}" for _ in range(n))
+    for _ in range(500):
+        passage = plain(51)
+        one, other = (spans.sentences(f"{plain(rng.randint(1, 30))} {passage} {plain(rng.randint(1, 30))}") for _ in "ab")
+        assert np.isin(spans.span_hashes(one, 3, 20)[2], spans.span_hashes(other, 3, 20)[2]).any()
+
+
 def test_sentences_join_to_the_text():
     for r in rows():
         assert "".join(spans.sentences(r[1] or "")) == (r[1] or "")
