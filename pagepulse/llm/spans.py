@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +20,14 @@ from pagepulse.storage import write_and_reread
 WINDOW = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-POWERS = np.array([pow(BASE, i + 1, 1 << 64) for i in range(64)], np.uint64)
 # Of each character up to the last blank one: 1 for blank, 2 for the end of a sentence, 3 for both.
 KINDS = np.array([chr(c).isspace() + 2 * (chr(c) in ".!?\n") for c in range(0x3002)], np.uint8)
 # Stands for a missing doc_id when the first holder of a span is chosen: the last of all.
 NO_ID = (1 << 63) - 1
 
 
-def sentences(text: str) -> list[str]:
-    """Cut ``text`` into short sentences; joined together they are the text again.
+def cut(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``edges, starts, hashes``: where each sentence begins, in characters and in words, and every word's hash.
 
     A sentence ends after ``.``, ``!``, ``?`` or a line break, and after the
     word with the smallest hash (the last of equals) in every window of
@@ -45,14 +43,16 @@ def sentences(text: str) -> list[str]:
     begins[1:] &= blank[:-1] | (mark[:-1] & ~mark[1:])
     words = np.flatnonzero(begins)
     if not len(words):
-        return [text] if text else []
+        return np.array([0, len(text)][: 1 + bool(text)]), np.zeros(1 + bool(text), np.int64), np.zeros(0, np.uint64)
     ends = np.logical_or.reduceat(kinds >= 2, words)
     ends[-1] = True
+    lengths = np.diff(words, append=len(chars))
+    places = np.arange(words[0], len(chars)) - np.repeat(words, lengths)
+    letters = np.where(blank, 0, chars)[words[0] :] * powers(BASE, int(lengths.max()))[places]
+    hashes = np.add.reduceat(letters, words - words[0])
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
+    hashes ^= hashes >> np.uint64(29)
     if len(words) >= WINDOW:
-        places = np.arange(words[0], len(chars)) - np.repeat(words, np.diff(words, append=len(chars)))
-        letters = np.where(blank, 0, chars)[words[0] :].astype(np.uint64) * POWERS[places % len(POWERS)]
-        hashes = np.add.reduceat(letters, words - words[0])
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE) >> np.uint64(32)
         # The lower half makes the last of equal words the smallest and tells where it stands.
         smallest = (hashes << np.uint64(32)) | np.arange(len(words), 0, -1).astype(np.uint64)
         width = 1
@@ -62,33 +62,42 @@ def sentences(text: str) -> list[str]:
         sentence = np.cumsum(ends) - ends
         smallest = smallest[sentence[: len(smallest)] == sentence[WINDOW - 1 :]]
         ends[len(words) - (smallest & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    edges = [0, *words[1:][ends[:-1]].tolist(), len(text)]
+    starts = np.concatenate([[0], np.flatnonzero(ends) + 1])
+    return np.concatenate([[0], words[starts[1:-1]], [len(text)]]), starts, hashes
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``n``, modulo 2**64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def sentences(text: str) -> list[str]:
+    """The sentences of ``text`` as :func:`cut` finds them; joined together they are the text again."""
+    edges = cut(text)[0].tolist()
     return [text[i:j] for i, j in zip(edges, edges[1:])]
 
 
-def span_hashes(parts: list[str], min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``first, last, hash`` of the shortest span of enough sentences and words from each sentence on."""
-    words = [p.split() for p in parts]
-    places = np.array([i for i, w in enumerate(words) if w], np.int64)  # blank parts belong to no span
-    total = np.concatenate([[0], np.cumsum([len(words[i]) for i in places], dtype=np.int64)])
-    ends = np.maximum(
-        np.searchsorted(total, total[:-1] + min_words), np.arange(len(places), dtype=np.int64) + min_sentences
-    )
-    starts = np.flatnonzero(ends <= len(places))
-    ends = ends[starts]
-    own = np.fromiter(
-        (xxhash.xxh64_intdigest(" ".join(words[i]).encode("utf-8", "surrogatepass")) for i in places),
-        np.uint64,
-        len(places),
+def span_hashes(
+    starts: np.ndarray, hashes: np.ndarray, min_sentences: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``first, end, hash`` of the shortest spans of enough sentences and words from each sentence on and up to each."""
+    n = len(starts) - 1
+    ends = np.maximum(np.searchsorted(starts, starts[:-1] + min_words), np.arange(n) + min_sentences)
+    firsts = np.minimum(np.searchsorted(starts, starts[1:] - min_words, "right"), np.arange(2, n + 2) - min_sentences) - 1
+    from_each, up_to_each = np.flatnonzero(ends <= n), np.flatnonzero(firsts >= 0)
+    # Sorted by place, each pair once.
+    pairs = np.unique(
+        np.concatenate([from_each * (n + 1) + ends[from_each], firsts[up_to_each] * (n + 1) + up_to_each + 1])
     )
-    # A span's hash is a polynomial in its sentences' hashes: a difference of prefix sums, divided by the power of the
+    firsts, ends = np.divmod(pairs, n + 1)
+    # A span's hash is a polynomial in its words' hashes: a difference of prefix sums, divided by the power of the
     # place where it begins.
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(places), BASE, np.uint64), dtype=np.uint64)
-        shifts = np.cumprod(np.full(len(places), INVERSE, np.uint64), dtype=np.uint64)
-        prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * powers, dtype=np.uint64)])
-        hashes = (prefix[ends] - prefix[starts]) * shifts[starts] + (ends - starts).astype(np.uint64)
-    return places[starts], places[ends - 1], hashes.view(np.int64)
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, len(hashes))[1:], dtype=np.uint64)])
+    a, b = starts[firsts], starts[ends]
+    found = (prefix[b] - prefix[a]) * powers(INVERSE, len(hashes))[a] + (b - a).astype(np.uint64)
+    return firsts, ends, found.view(np.int64)
 
 
 def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
@@ -97,7 +106,7 @@ def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                np.unique(span_hashes(sentences(text), min_sentences, min_words)[2]) for text in batch["text"]
+                np.unique(span_hashes(*cut(text)[1:], min_sentences, min_words)[2]) for text in batch["text"]
             ]
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])
             yield pd.DataFrame({"doc_id": ids, "span": np.concatenate([np.zeros(0, np.int64), *found])})
@@ -145,19 +154,20 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: in
     )
 
     def clean(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, int, int]:
-        parts = sentences(text or "")
-        first, last, hashes = span_hashes(parts, min_sentences, min_words)
+        edges, starts, words = cut(text or "")
+        first, end, hashes = span_hashes(starts, words, min_sentences, min_words)
         again = np.ones(len(hashes), bool)
         again[np.unique(hashes, return_index=True)[1]] = False  # the first place of each span within the text
         if repeated is not None:
             again |= np.isin(hashes, np.asarray(repeated, np.int64))
         if not again.any():
-            return text, len(parts), 0
-        edges = np.zeros(len(parts) + 1, np.int64)
-        np.add.at(edges, first[again], 1)
-        np.add.at(edges, last[again] + 1, -1)
-        covered = np.cumsum(edges)[:-1] > 0
-        return "".join(p for p, c in zip(parts, covered) if not c), len(parts), int(covered.sum())
+            return text, len(edges) - 1, 0
+        changes = np.zeros(len(edges), np.int64)
+        np.add.at(changes, first[again], 1)
+        np.add.at(changes, end[again], -1)
+        covered = np.cumsum(changes)[:-1] > 0
+        kept = "".join(text[i:j] for i, j, c in zip(edges, edges[1:], covered) if not c)
+        return kept, len(covered), int(covered.sum())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

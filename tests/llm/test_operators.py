@@ -112,8 +112,23 @@ def test_passage_in_mid_sentence_is_found_wherever_it_stands():
     plain = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.randint(0, 99)}" for _ in range(n))
     for _ in range(500):
         passage = plain(51)
-        one, other = (spans.sentences(f"{plain(rng.randint(1, 30))} {passage} {plain(rng.randint(1, 30))}") for _ in "ab")
-        assert np.isin(spans.span_hashes(one, 3, 20)[2], spans.span_hashes(other, 3, 20)[2]).any()
+        one, other = (spans.cut(f"{plain(rng.randint(1, 30))} {passage} {plain(rng.randint(1, 30))}")[1:] for _ in "ab")
+        assert np.isin(spans.span_hashes(*one, 3, 20)[2], spans.span_hashes(*other, 3, 20)[2]).any()
+
+
+def test_repeated_passage_goes_up_to_its_last_sentence(spark):
+    rng = random.Random(9)
+    sentence = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.randint(0, 999)}" for _ in range(n)) + ". "
+    texts, rest = [], []
+    for _ in range(30):
+        passage = "".join(map(sentence, (25, 5, 5, 5)))
+        texts.append(sentence(12) + passage + sentence(12))
+        rest.append((sentence(12), sentence(12)))
+        texts.append(passage.join(rest[-1]))
+    found = spans.remove_repeated_spans(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string"))
+    got = {r.doc_id: r.text for r in found.collect()}
+    assert [got[2 * i + 1] for i in range(30)] == ["".join(r) for r in rest]
+    assert [got[2 * i] for i in range(30)] == texts[::2]
 
 
 def test_sentences_join_to_the_text():
