@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.storage import write_and_reread
+from pagepulse.llm.rows import with_keys
 
 # Words without a sentence end among which one cut is certain; a power of two.
 WINDOW = 8
@@ -22,8 +22,6 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Of each character up to the last blank one: 1 for blank, 2 for the end of a sentence, 3 for both.
 KINDS = np.array([chr(c).isspace() + 2 * (chr(c) in ".!?\n") for c in range(0x3002)], np.uint8)
-# Stands for a missing doc_id when the first holder of a span is chosen: the last of all.
-NO_ID = (1 << 63) - 1
 
 
 def cut(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,57 +98,53 @@ def span_hashes(
     return firsts, ends, found.view(np.int64)
 
 
-def _spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    """``doc_id, span``: the distinct spans of each row."""
+def _spans(rows: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
+    """``__doc, __row, span``: the distinct spans of each row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                np.unique(span_hashes(*cut(text)[1:], min_sentences, min_words)[2]) for text in batch["text"]
-            ]
-            ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(f) for f in found])
-            yield pd.DataFrame({"doc_id": ids, "span": np.concatenate([np.zeros(0, np.int64), *found])})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, span bigint")
-
-
-def repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: int = 20) -> DataFrame:
-    """``doc_id, spans``: for each document, its spans that a document with a smaller id holds too."""
-    texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
-    spans = write_and_reread(_spans(texts, min_sentences, min_words), "spans")
-    first = (
-        spans.groupBy("span")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .select("span", "first_doc")
-    )
-    return (
-        spans.join(first, "span").where("doc_id > first_doc").groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
-    )
+            found = [np.unique(span_hashes(*cut(text)[1:], min_sentences, min_words)[2]) for text in batch["text"]]
+            counts = [len(f) for f in found]
+            keys = {c: np.repeat(batch[c].to_numpy(np.int64), counts) for c in ("__doc", "__row")}
+            yield pd.DataFrame(keys | {"span": np.concatenate([np.zeros(0, np.int64), *found])})
+
+    texts = rows.where(F.col("text").isNotNull()).select("__doc", "__row", "text")
+    return texts.mapInPandas(run, "__doc bigint, __row bigint, span bigint")
+
+
+def repeated_spans(rows: DataFrame, min_sentences: int = 3, min_words: int = 20) -> DataFrame:
+    """``__doc, __row, spans``: for each row, its spans that a row with a smaller key holds too.
+
+    Finding the spans again takes less disk than keeping them for the join.
+    """
+    spans = _spans(rows, min_sentences, min_words)
+    first = spans.groupBy("span").agg(F.min("__doc").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
+    later = spans.join(first, "span").where("__doc > first_doc")
+    # Among rows that share an id, or have none, the smallest __row comes first.
+    sharing = _spans(rows.where("__row != 0"), min_sentences, min_words)
+    smallest = sharing.groupBy("__doc", "span").agg(F.min("__row").alias("first_row"), F.count("*").alias("n")).where("n > 1")
+    tied = sharing.join(smallest, ["__doc", "span"]).where("__row > first_row")
+    found = later.select("__doc", "__row", "span").unionByName(tied.select("__doc", "__row", "span"))
+    return found.groupBy("__doc", "__row").agg(F.collect_set("span").alias("__spans"))
 
 
 def remove_repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: int = 20) -> DataFrame:
     """``docs`` without the sentences that a non-first repeated span covers.
 
     A span is the shortest run of at least ``min_sentences`` sentences and
-    ``min_words`` words from one sentence on.  The document with the smallest
+    ``min_words`` words from one sentence on or up to one.  The document with the smallest
     ``doc_id`` keeps a span, at its first place there.  ``n_sentences`` and
     ``n_removed`` are added (replacing columns of those names), other columns
     stay.  NULL and empty texts stay as they are, and so do texts shorter
-    than a span.  Rows that share a ``doc_id`` count as one document, and so
-    do all rows without one, which come last.
+    than a span.  Every row is a document of its own, also where rows share a
+    ``doc_id`` or have none; those without one come last.
     """
     added = "n_sentences bigint, n_removed bigint"
     kept_columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
     schema = docs.select(kept_columns).schema
-    found = repeated_spans(docs, min_sentences, min_words).select(
-        F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans")
-    )
-    rows = (
-        docs.select(*kept_columns)
-        .withColumn("__doc", F.coalesce("doc_id", F.lit(NO_ID)))
-        .join(found, "__doc", "left")
-        .select("text", "__spans", F.struct(*(c for c in kept_columns if c != "text")).alias("__rest"))
+    keyed = with_keys(docs.select(kept_columns))
+    rows = keyed.join(repeated_spans(keyed, min_sentences, min_words), ["__doc", "__row"], "left").select(
+        "text", "__spans", F.struct(*(c for c in kept_columns if c != "text")).alias("__rest")
     )
 
     def clean(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, int, int]:

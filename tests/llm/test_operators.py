@@ -131,6 +131,17 @@ def test_repeated_passage_goes_up_to_its_last_sentence(spark):
     assert [got[2 * i] for i in range(30)] == texts[::2]
 
 
+def test_one_row_keeps_a_passage_that_rows_without_own_ids_share(spark):
+    passage = prose(99, 80) + ". "
+    for ids in ([None] * 4, [7] * 4, [None, None, 7, 7]):
+        texts = [passage + prose(1, 30), passage + prose(2, 30), passage, passage]
+        docs = spark.createDataFrame(zip(ids, texts), "doc_id bigint, text string")
+        found = spans.remove_repeated_spans(docs).collect()
+        assert sorted(str(r.doc_id) for r in found) == sorted(map(str, ids))
+        assert sum(passage.strip() in r.text for r in found) == 1
+        assert sum(r.n_removed > 0 for r in found) == 3
+
+
 def test_sentences_join_to_the_text():
     for r in rows():
         assert "".join(spans.sentences(r[1] or "")) == (r[1] or "")
