@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
+from pagepulse.llm.rows import NO_ID, content_hash
 from pagepulse.storage import materialize
 
 BITS = 64
@@ -43,15 +44,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a bigint) of every row of ``docs``."""
+    """``doc_id, fingerprint`` (the 64 bits as a bigint) of every row of ``docs``, and ``__row`` if it has that."""
+    row = [c for c in docs.columns if c == "__row"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.fromiter((fingerprint(t, shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": found.view(np.int64)})
+            ids = batch["doc_id"].astype("Int64")
+            yield pd.DataFrame({"doc_id": ids, "fingerprint": found.view(np.int64)} | {c: batch[c] for c in row})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return texts.mapInPandas(run, "doc_id bigint, fingerprint bigint")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *row)
+    return texts.mapInPandas(run, ", ".join(f"{c} bigint" for c in ("doc_id", "fingerprint", *row)))
 
 
 class BKTree:
@@ -138,6 +141,14 @@ def close_fingerprints(distinct: DataFrame, radius: int, blocks: int) -> DataFra
     return shards.select("members").mapInPandas(run, "a bigint, b bigint").distinct()
 
 
+def with_components(distinct: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """``distinct`` fingerprints with ``component``, which those linked within ``radius`` bits share."""
+    groups = connected_components(close_fingerprints(distinct, radius, blocks))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        *(distinct[c] for c in distinct.columns), F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, blocks: int = 6) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -149,10 +160,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bl
     """
     signed = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    groups = connected_components(close_fingerprints(distinct, radius, blocks))
-    grouped = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
-    )
+    grouped = with_components(distinct, radius, blocks)
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return signed.join(named, "fingerprint").select(
@@ -160,13 +168,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bl
     )
 
 
-def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2, blocks: int = 6) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: one row of each group stays.
 
-    Repeated rows with one ``doc_id`` leave one row.  Rows without a
-    ``doc_id`` cannot stand for a group: they all stay.
+    That is the one with the smallest ``doc_id``, then the smallest
+    fingerprint and hash of the row.  A row without a ``doc_id`` stays only
+    where its whole group has none.  Rows of different groups all stay, even
+    if they share a ``doc_id``.
     """
-    found = near_duplicates(docs, **settings)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = docs.withColumn("__row", content_hash(docs))
+    key = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("__doc"), "fingerprint", "__row")
+    distinct = materialize(fingerprints(rows, shingle_words).groupBy("fingerprint").agg(F.min(key).alias("first")))
+    grouped = with_components(distinct, radius, blocks)
+    kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.__doc", "first.__row")
+    keyed = rows.withColumn("__doc", F.coalesce("doc_id", F.lit(NO_ID)))
+    return keyed.join(kept, ["__doc", "__row"], "left_semi").dropDuplicates(["__doc", "__row"]).select(*docs.columns)

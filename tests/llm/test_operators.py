@@ -100,6 +100,12 @@ def test_one_row_of_each_group_stays(docs):
     assert len(kept) == len(set(kept))
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = [(5, prose(1, 60)), (5, prose(2, 60)), (None, prose(2, 60)), (None, prose(3, 60)), (None, prose(3, 60))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in (texts[0], texts[1], texts[3]))
+
+
 def test_repeated_passage_stays_in_the_first_document_only(docs):
     found = {r.doc_id: r for r in spans.remove_repeated_spans(docs.where("doc_id between 9 and 11")).collect()}
     inside = " ".join(prose(99, 80).split()[30:50])
