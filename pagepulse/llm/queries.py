@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import backoff, bpe, mixing, quality, simhash, spans, token_files, topk, toxicity
+from pagepulse.llm import backoff, bpe, mixing, phrases, quality, simhash, spans, token_files, topk, toxicity
 from pagepulse.sources.tables import read_table
 from pagepulse.storage import new_folder
 
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; one fold of ten takes no part in learning."""
     return backoff.score_texts(read_table(spark, data_dir, "documents"), toxicity.in_fold("doc_id", 10))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words in each language that stand together most distinctly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
