@@ -87,7 +87,7 @@ def page_change_events(per_batch: DataFrame) -> DataFrame:
     return per_batch.select(
         "page",
         "batch_id",
-        F.sum("hits").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.sum("hits").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("total"),
         F.lead("batch_id").over(w).alias("next_batch"),
     )
 
@@ -155,10 +155,17 @@ def running_top_pages(
     (see :func:`_leaderboard_floor`).  Each change event is expanded over its
     batches segment by segment, and only while it is at or above the floor.
     """
+    return top_pages_over_changes(spark, page_change_events(per_batch), first_batch, last_batch, k, segment)
+
+
+def top_pages_over_changes(
+    spark: SparkSession, changes: DataFrame, first_batch: int, last_batch: int, k: int, segment: int = SEGMENT_BATCHES
+) -> DataFrame:
+    """:func:`running_top_pages` from the rows of :func:`page_change_events`."""
     def seg_of(batch):
         return ((batch - F.lit(int(first_batch))) / F.lit(segment)).cast("bigint")
 
-    ev = materialize(page_change_events(per_batch).withColumn("seg", seg_of(F.col("batch_id"))))
+    ev = materialize(changes.withColumn("seg", seg_of(F.col("batch_id"))))
     floor = _leaderboard_floor(spark, ev, first_batch, last_batch, k, segment)
 
     until = F.coalesce(F.col("next_batch") - 1, F.lit(int(last_batch)).cast("bigint"))

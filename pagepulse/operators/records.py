@@ -54,7 +54,7 @@ def quarantine_records(records: DataFrame, access_topic: str, action_topic: str)
     return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _chunked_running_max(df: DataFrame, value: str, chunk: int) -> DataFrame:
+def running_max_by_offset(df: DataFrame, value: str, chunk: int) -> DataFrame:
     """Adds ``running``: max of ``value`` over rows of the same topic partition
     with offset at or below the row's own."""
     with_chunk = df.withColumn("chunk", floor_div(F.col("offset"), chunk))
@@ -77,7 +77,7 @@ def offset_ranges(records: DataFrame, interval_ms: int = 2000, chunk: int = OFFS
     exclusive.  Idle partitions get no row.
     """
     stamped = records.select(*PARTITION_KEY, "offset", epoch_millis(F.col("timestamp")).alias("ms"))
-    running = _chunked_running_max(stamped, "ms", chunk)
+    running = running_max_by_offset(stamped, "ms", chunk)
     return running.groupBy(floor_div(F.col("running"), interval_ms).alias("batch_id"), *PARTITION_KEY).agg(
         F.min("offset").alias("from_offset"),
         (F.max("offset") + 1).alias("until_offset"),

@@ -18,7 +18,7 @@ from pagepulse.operators import records as record_ops
 from pagepulse.operators.windows import Sliding
 from pagepulse.sources.files import stream_lines
 from pagepulse.sources.kafka import kafka_stream, starting_offsets_json
-from pagepulse.streaming import jobs
+from pagepulse.streaming import jobs, running
 from pagepulse.streaming import windows as window_jobs
 from pagepulse.streaming.commits import Committer
 
@@ -51,14 +51,14 @@ def top_pages_per_batch_from_topic(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
-    """Per-batch page counts from an access topic; read the top k with
-    ``jobs.read_page_counts`` and ``operators.pages.top_pages_per_batch``."""
+    """The most visited pages of every batch of an access topic; read them with ``running.read_batch_leaders``."""
     records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
-    return jobs.topic_page_counts_job(
+    return running.topic_pages_job(
         records,
         out,
         checkpoint,
         interval_s * 1000,
+        reports=(running.TOP_PAGES,),
         trigger={"processingTime": f"{interval_s} seconds"},
         on_malformed=on_malformed,
     )
@@ -77,18 +77,19 @@ def running_top_pages_from_topic(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int = MAX_OFFSETS,
 ) -> StreamingQuery:
-    """All-time page totals from an access topic, with offset ranges and group
-    commits after each batch; read the leaders with ``jobs.read_topic_leaders``."""
+    """The all-time leaders of an access topic after every batch, then offset ranges, then group commits; read them
+    with ``running.read_running_leaders`` and ``running.read_ranges``."""
     records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
-    return jobs.topic_page_counts_job(
+    return running.topic_pages_job(
         records,
         out,
         checkpoint,
         interval_s * 1000,
-        group_id,
-        committer,
-        {"processingTime": f"{interval_s} seconds"},
-        on_malformed,
+        reports=(running.LEADERS,),
+        group_id=group_id,
+        committer=committer,
+        trigger={"processingTime": f"{interval_s} seconds"},
+        on_malformed=on_malformed,
     )
 
 

@@ -18,25 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.operators import pages as page_ops
 from pagepulse.operators import records as record_ops
-from pagepulse.streaming.commits import Committer
 from pagepulse.streaming.sinks import EPOCH, persisted, read_batches, write_batch
 
-PAGE_COUNTS = "page_counts"
 FILES = "files"
 TOTALS = "page_totals"
 LEADERS = "leaders"
-OFFSETS = "offsets"
 LINES = "lines"
 RECORDS = "records"
-SPAN = "span"
 
-PAGE_COUNTS_SCHEMA = "batch_id bigint, page string, hits bigint, epoch bigint"
 FILES_SCHEMA = "batch_id bigint, source_file string, lines bigint, kind string, epoch bigint"
 TOTALS_SCHEMA = "page string, hits bigint, epoch bigint"
 LEADERS_SCHEMA = "rank int, page string, hits bigint, batch_id bigint"
-OFFSETS_SCHEMA = "topic string, partition int, from_offset bigint, until_offset bigint, records bigint, epoch bigint"
 LINES_SCHEMA = "value string, source_file string, epoch bigint"
-SPAN_SCHEMA = "lo bigint, hi bigint, epoch bigint"
 RECORDS_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
     "timestampType int, epoch bigint"
@@ -69,51 +62,21 @@ def table_path(out: str, name: str) -> str:
 # ---------------------------------------------------------------- landing folders
 
 
-def landing_page_counts_job(
-    lines: DataFrame,
-    out: str,
-    checkpoint: str,
-    kind: str = "access",
-    trigger: dict | None = None,
-    on_malformed: str = "fail",
-) -> StreamingQuery:
-    """Per-landing-batch page counts and consumed-file records from a landing stream.
-
-    ``lines`` is :func:`pagepulse.sources.stream_lines` over an access-log
-    landing folder (value, source_file, batch_id).  Every micro-batch writes
-    its partial (batch_id, page, hits) counts, then the files it consumed
-    with their line counts.  A malformed line fails the micro-batch (and
-    the query, which can be restarted after the line is fixed or moved) or
-    is dropped with ``on_malformed='drop'``.
-    """
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        with persisted(batch):
-            pages = page_ops.extract_pages(batch.select("value", "batch_id"), on_malformed=on_malformed)
-            write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
-            files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
-            write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
-
-    return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
+def write_consumed_files(lines: DataFrame, out: str, kind: str, epoch: int) -> None:
+    """Record the files that a micro-batch consumed with their numbers of lines; call it after writing results."""
+    files = lines.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
+    write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
 
 
-def landing_files_job(
-    lines: DataFrame, out: str, checkpoint: str, kind: str, trigger: dict | None = None
+def landing_lines_job(
+    lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, kind: str = "lines"
 ) -> StreamingQuery:
-    """Only the consumed-file records of a landing stream (any log kind)."""
+    """Copy every landed line (value, source_file) into a batch-tagged table, then record the consumed files."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        files = batch.groupBy("batch_id", "source_file").agg(F.count(F.lit(1)).alias("lines"))
-        write_batch(files.withColumn("kind", F.lit(kind)), table_path(out, FILES), epoch)
-
-    return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
-
-
-def landing_lines_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Copy every landed line (value, source_file) into a batch-tagged table."""
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch.select("value", "source_file"), table_path(out, LINES), epoch)
+        with persisted(batch):
+            write_batch(batch.select("value", "source_file"), table_path(out, LINES), epoch)
+            write_consumed_files(batch, out, kind, epoch)
 
     return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
 
@@ -153,12 +116,6 @@ def read_lines_table(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, table_path(out, LINES), LINES_SCHEMA).select("value", "source_file")
 
 
-def read_page_counts(spark: SparkSession, out: str) -> DataFrame:
-    """batch_id, page, hits: per-batch counts summed over the micro-batches that saw them."""
-    parts = read_batches(spark, table_path(out, PAGE_COUNTS), PAGE_COUNTS_SCHEMA)
-    return parts.groupBy("batch_id", "page").agg(F.sum("hits").cast("bigint").alias("hits"))
-
-
 def read_consumed_files(spark: SparkSession, out: str) -> DataFrame:
     """kind, batch_id, source_file, lines: one row per consumed file."""
     files = read_batches(spark, table_path(out, FILES), FILES_SCHEMA)
@@ -176,72 +133,9 @@ def read_leaders(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, table_path(out, LEADERS), LEADERS_SCHEMA).select("batch_id", "rank", "page", "hits")
 
 
-def read_running_changes(spark: SparkSession, out: str) -> DataFrame:
-    """batch_id, page, hits: a page's running total at every batch in which it has hits."""
-    return page_ops.running_totals_at_changes(read_page_counts(spark, out))
-
-
-def read_running_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
-    """batch_id, rank, page, hits: all-time top k after every landing batch that holds files."""
-    per_batch = read_page_counts(spark, out)
-    files = read_batches(spark, table_path(out, FILES), FILES_SCHEMA)
-    landed = files.select("batch_id").distinct()
-    bounds = landed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return page_ops.top_pages_per_batch(per_batch, k).limit(0)
-    leaders = page_ops.running_top_pages(spark, per_batch, bounds["lo"], bounds["hi"], k)
-    return leaders.join(landed, "batch_id", "left_semi")
-
-
 # ------------------------------------------------------------------ broker topics
 
 
-def topic_page_counts_job(
-    records: DataFrame,
-    out: str,
-    checkpoint: str,
-    interval_ms: int,
-    group_id: str | None = None,
-    committer: Committer | None = None,
-    trigger: dict | None = None,
-    on_malformed: str = "fail",
-) -> StreamingQuery:
-    """Per-batch page counts from an access topic, then offset ranges, then commits.
-
-    ``records`` has the Kafka source schema.  A record's batch is
-    floor(record timestamp / ``interval_ms``).  For each micro-batch the job
-    writes partial counts, then the consumed offset range of every topic
-    partition, then (with a ``committer``) commits those positions under
-    ``group_id``: a commit never runs ahead of written results.  A NULL
-    value or a line without a page fails the micro-batch unless
-    ``on_malformed='drop'``.
-    """
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        with persisted(batch):
-            pages = _topic_pages(batch, interval_ms, on_malformed)
-            write_batch(page_ops.page_hits_per_batch(pages), table_path(out, PAGE_COUNTS), epoch)
-            batch_of = record_ops.record_batch_id(F.col("timestamp"), interval_ms)
-            span = batch.agg(F.min(batch_of).alias("lo"), F.max(batch_of).alias("hi")).where(F.col("lo").isNotNull())
-            write_batch(span, table_path(out, SPAN), epoch)
-            ranges = batch.groupBy("topic", "partition").agg(
-                F.min("offset").alias("from_offset"),
-                (F.max("offset") + 1).alias("until_offset"),
-                F.count(F.lit(1)).alias("records"),
-            )
-            write_batch(ranges, table_path(out, OFFSETS), epoch)
-            if committer is not None and group_id is not None:
-                committer.commit(group_id, ranges.select("topic", "partition", "until_offset"), epoch)
-
-    return start_query(records, process, checkpoint, trigger or {"availableNow": True})
-
-
-def _topic_pages(records: DataFrame, interval_ms: int, on_malformed: str) -> DataFrame:
-    lines = record_ops.record_lines(records, on_malformed=on_malformed)
-    stamped = lines.select(record_ops.record_batch_id(F.col("timestamp"), interval_ms).alias("batch_id"), "value")
-    return page_ops.extract_pages(stamped, on_malformed=on_malformed)
-
-
 def records_job(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Deliver every record unchanged into a batch-tagged table."""
 
@@ -257,21 +151,6 @@ def read_records(spark: SparkSession, out: str) -> DataFrame:
     return rows.drop(EPOCH).dropDuplicates(["topic", "partition", "offset"])
 
 
-def read_offset_ranges(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, table_path(out, OFFSETS), OFFSETS_SCHEMA)
-
-
-def read_topic_leaders(spark: SparkSession, out: str, k: int = 2) -> DataFrame:
-    """batch_id, rank, page, hits: all-time top k after every batch from the first to the
-    last batch holding a record (valid or not), empty batches included."""
-    per_batch = read_page_counts(spark, out)
-    span = read_batches(spark, table_path(out, SPAN), SPAN_SCHEMA)
-    bounds = span.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return page_ops.top_pages_per_batch(per_batch, k).limit(0)
-    return page_ops.running_top_pages(spark, per_batch, bounds["lo"], bounds["hi"], k)
-
-
 LIVE_TOP = "live_top_pages"
 LIVE_TOP_SCHEMA = "rank int, page string, hits bigint, batch_id bigint"
 

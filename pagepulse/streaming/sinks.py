@@ -64,9 +64,11 @@ def write_results(df: DataFrame, table_path: str, batch_col: str = "batch_id") -
     Every batch present in ``df`` replaces its own partition and no other,
     so re-delivering a batch swaps its rows instead of doubling them.
     """
+    # One writer per batch: a file per batch instead of one per task and batch. The number is given, so that small
+    # rows of many batches are not left to one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        # one writer per batch: a file per batch instead of one per task and batch
-        df.repartition(F.col(batch_col))
+        df.repartition(tasks, F.col(batch_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
