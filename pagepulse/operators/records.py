@@ -166,6 +166,13 @@ def resume_from_group_offsets(commits: DataFrame, records: DataFrame, group_id:
     )
 
 
+def consumed_by_group(commits: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
+    """The records below ``group_id``'s positions: those that it does not read again when it restarts."""
+    latest = latest_group_offsets(commits.where(F.col("group_id") == group_id))
+    positions = latest.select(*PARTITION_KEY, F.col("committed_offset").alias("position"))
+    return records.join(positions, PARTITION_KEY).where(F.col("offset") < F.col("position")).select(*records.columns)
+
+
 def committed_positions(ranges: DataFrame) -> DataFrame:
     """topic, partition, committed_offset: the position a consumer commits after
     processing ``ranges`` (the greatest exclusive until_offset per partition)."""

@@ -151,6 +151,7 @@ def watermarked_event_windows(
     w: Sliding,
     delay_us: int,
     batch_col: str = "batch_id",
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """window_start, window_end, n over event time with a per-batch watermark.
 
@@ -159,13 +160,15 @@ def watermarked_event_windows(
     ``delay_us``; a match of batch b counts toward a window only if the
     window ends after that watermark.  This is the table form of a
     Structured Streaming windowed count with ``withWatermark`` when every
-    batch is one micro-batch.
+    batch is one micro-batch.  ``seen`` (b, max_t) has the greatest event times
+    of batches that were counted before.
     """
     ev = matches.select(F.col(batch_col).alias("b"), event_micros.alias("t"))
     buckets = ev.groupBy("b", floor_div(F.col("t"), w.bucket_us).alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"), F.max("t").alias("max_t")
     )
-    per_batch = buckets.groupBy("b").agg(F.max("max_t").alias("max_t"))
+    times = buckets.select("b", "max_t") if seen is None else buckets.select("b", "max_t").union(seen)
+    per_batch = times.groupBy("b").agg(F.max("max_t").alias("max_t"))
     earlier = running_over_series(per_batch, "b", "max_t", "seen", how="max", inclusive=False)
     marks = earlier.select("b", (F.col("seen") - F.lit(delay_us)).alias("watermark"))
     lo = F.col("bucket") * F.lit(w.bucket_us)

@@ -190,7 +190,7 @@ def landing_pages_job(
             if on_malformed == "drop":
                 reason = access_reject_reason(F.col("value")).alias("reason")
                 rejected = batch.select("batch_id", "source_file", "value", reason).where(F.col("reason").isNotNull())
-                write_batch(rejected, table_path(out, REJECTED), epoch)
+                write_batch(rejected.hint("rebalance"), table_path(out, REJECTED), epoch)
             write_consumed_files(batch, out, kind, epoch)
 
     return start_query(lines, process, checkpoint, trigger or {"availableNow": True})
@@ -230,7 +230,7 @@ def topic_pages_job(
                 value = decode_utf8(F.col("value"))
                 reason = F.when(F.col("value").isNull(), "null_value").otherwise(access_reject_reason(value))
                 rejected = batch.select("topic", "partition", "offset", value.alias("value"), reason.alias("reason"))
-                write_batch(rejected.where(F.col("reason").isNotNull()), table_path(out, REJECTED), epoch)
+                write_batch(rejected.where("reason is not null").hint("rebalance"), table_path(out, REJECTED), epoch)
             positions = ranges.write(batch, epoch)
             if committer is not None and group_id is not None:
                 committer.commit(group_id, positions, epoch)

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.operators import pages as page_ops
+from pagepulse.operators import records as record_ops
 from pagepulse.operators.windows import TEN_SECONDS_BY_FIVE, watermarked_event_windows, zero_filled_window_counts
 from pagepulse.operators.actions import filter_behavior, parse_actions
 from pagepulse.sources.files import read_lines, stream_lines
 from pagepulse.sources.kafka import KAFKA_SCHEMA
-from pagepulse.streaming import jobs
+from pagepulse.streaming import jobs, running
 from pagepulse.streaming import windows as window_jobs
+from pagepulse.streaming.carried import CarriedRows
 from pagepulse.streaming.commits import COMMITS_SCHEMA, TableCommitter
 from pagepulse.streaming.sinks import read_batches, write_results
 from tests.oracle import normalise, spark_rows
@@ -70,19 +72,56 @@ def drop_malformed(job):
     return lambda lines, out, ck: job(lines, out, ck, on_malformed="drop")
 
 
-def test_page_counts_stream_equals_table(spark, scratch):
-    landing, out = run_landing(spark, scratch, drop_malformed(jobs.landing_page_counts_job), [[0], [1, 2], [4]])
+def replayed(job, checkpoint):
+    """Forget that the last micro-batch was finished, as after a crash: the next start delivers it again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    job().awaitTermination()
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_reports_of_split_and_replayed_landing_batches(spark, scratch, files_per_trigger):
+    """One file per micro-batch splits batches 0 and 2; three put several batches into one."""
+    reports = (*running.REPORTS, running.TOP_PAGES, running.INTERVAL_COUNTS)
+
+    def job(lines, out, ck):
+        return running.landing_pages_job(lines, out, ck, reports, on_malformed="drop")
+
+    landing, out = run_landing(spark, scratch, job, [[0], [1, 2], [4]], files_per_trigger)
+    replayed(lambda: job(stream_lines(spark, landing), out, os.path.join(scratch, "ck")), os.path.join(scratch, "ck"))
     lines = read_lines(spark, landing)
     per_batch = page_ops.page_hits_per_batch(page_ops.extract_pages(lines.select("value", "batch_id"), "drop"))
-    assert normalise(spark_rows(jobs.read_page_counts(spark, out))) == normalise(spark_rows(per_batch))
+    want = normalise(spark_rows(per_batch))
+    assert normalise(spark_rows(running.read_batch_counts(spark, out))) == want
+    assert normalise(spark_rows(running.read_interval_counts(spark, out))) == want
+    folders = os.listdir(os.path.join(out, running.COUNTS))
+    assert sorted(f for f in folders if f.startswith("batch_id=")) == [f"batch_id={b}" for b in (0, 1, 2, 4)]
+    top = page_ops.top_pages_per_batch(per_batch, 2)
+    assert normalise(spark_rows(running.read_batch_leaders(spark, out))) == normalise(spark_rows(top))
     changes = page_ops.running_totals_at_changes(per_batch)
-    assert normalise(spark_rows(jobs.read_running_changes(spark, out))) == normalise(spark_rows(changes))
+    assert normalise(spark_rows(running.read_running_totals(spark, out))) == normalise(spark_rows(changes))
     leaders = page_ops.running_top_pages(spark, per_batch, 0, 4, 2).where(F.col("batch_id") != 3)
-    assert normalise(spark_rows(jobs.read_running_leaders(spark, out))) == normalise(spark_rows(leaders))
+    assert normalise(spark_rows(running.read_running_leaders(spark, out))) == normalise(spark_rows(leaders))
     files = {(r.batch_id, r.source_file): r.lines for r in jobs.read_consumed_files(spark, out).collect()}
     assert files == {
         (b, f"access/batch={b:05d}/{name}"): len(ls) for b, fs in ACCESS.items() for name, ls in fs.items()
     }
+    rejected = read_batches(spark, os.path.join(out, running.REJECTED), "batch_id bigint, value string, reason string")
+    assert sorted((r.batch_id, r.value, r.reason) for r in rejected.collect()) == [(0, "", "quotes"), (0, "junk line", "quotes")]
+
+
+def test_carried_rows_keep_the_latest_of_each_key(spark, scratch):
+    first = spark.createDataFrame([("a", 1), ("z", 9)], "page string, hits bigint")
+    state = CarriedRows(os.path.join(scratch, "state"), "page string, hits bigint", snapshot_every=3, first=first)
+    known = {"a": 1, "z": 9}
+    for epoch in range(8):
+        assert {r.page: r.hits for r in state.before(spark, epoch).collect()} == known
+        changed = [("a", 10 + epoch), (f"p{epoch}", epoch)]
+        for _ in range(2):  # a replayed micro-batch writes the same again
+            state.write(spark.createDataFrame(changed, "page string, hits bigint"), epoch)
+        known |= dict(changed)
 
 
 def test_page_totals_state_survives_restarts(spark, scratch):
@@ -178,23 +217,42 @@ def test_topic_job_commits_after_results_exactly_once(spark, scratch):
     committer = TableCommitter(os.path.join(out, "commits"))
     for landing in (records.where(F.col("offset") >= 3), None, None):
         stream = spark.readStream.schema(KAFKA_SCHEMA).parquet(src)
-        jobs.topic_page_counts_job(stream, out, ck, 2000, "g", committer, on_malformed="drop").awaitTermination()
+        running.topic_pages_job(
+            stream, out, ck, 2000, (running.INTERVAL_COUNTS, running.LEADERS), group_id="g", committer=committer,
+            on_malformed="drop",
+        ).awaitTermination()
         if landing is not None:
             landing.write.mode("append").parquet(src)
     commits = read_batches(spark, os.path.join(out, "commits"), COMMITS_SCHEMA)
     latest = {(r.topic, r.partition): r.committed_offset for r in commits.groupBy("topic", "partition")
               .agg(F.max("committed_offset").alias("committed_offset")).collect()}
     assert latest == {("web-access", 0): 6, ("web-access", 1): 7}
-    counts = {(r.batch_id, r.page): r.hits for r in jobs.read_page_counts(spark, out).collect()}
-    assert sum(counts.values()) == 12
-    ranges = jobs.read_offset_ranges(spark, out).collect()
-    assert sum(r.records for r in ranges) == 13
+    ck_folder = os.path.join(scratch, "ck")
+    replayed(
+        lambda: running.topic_pages_job(
+            spark.readStream.schema(KAFKA_SCHEMA).parquet(src), out, ck_folder, 2000,
+            (running.INTERVAL_COUNTS, running.LEADERS), group_id="g", committer=committer, on_malformed="drop",
+        ),
+        ck_folder,
+    )
+    valid = records.where("value is not null").select(
+        record_ops.record_batch_id(F.col("timestamp"), 2000).alias("batch_id"),
+        F.regexp_extract(F.col("value").cast("string"), r"p\d\.jsp", 0).alias("page"),
+    )
+    per_batch = page_ops.page_hits_per_batch(valid)
+    assert normalise(spark_rows(running.read_interval_counts(spark, out))) == normalise(spark_rows(per_batch))
+    low, high = per_batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+    leaders = page_ops.running_top_pages(spark, per_batch, low, high, 2)
+    assert normalise(spark_rows(running.read_running_leaders(spark, out))) == normalise(spark_rows(leaders))
+    names = ["batch_id", "topic", "partition", "from_offset", "until_offset", "records"]
+    ranges = normalise(spark_rows(running.read_ranges(spark, out).select(*names)))
+    assert ranges == normalise(spark_rows(record_ops.offset_ranges(records, 2000).select(*names)))
 
 
 def test_a_malformed_line_fails_the_stream_by_default(spark, scratch):
     landing, out, ck = (os.path.join(scratch, d) for d in ("landing", "out", "ck"))
     land(landing, [0], ACCESS)
-    query = jobs.landing_page_counts_job(stream_lines(spark, landing), out, ck)
+    query = running.landing_pages_job(stream_lines(spark, landing), out, ck)
     with pytest.raises(Exception, match="malformed access line"):
         query.awaitTermination()
 
