@@ -177,3 +177,44 @@ def committed_positions(ranges: DataFrame) -> DataFrame:
     """topic, partition, committed_offset: the position a consumer commits after
     processing ``ranges`` (the greatest exclusive until_offset per partition)."""
     return ranges.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("committed_offset"))
+
+
+def delivery_audit(records: DataFrame, ranges: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """topic, partition, records, missed, repeated, deliveries of every partition that holds records.
+
+    ``ranges`` (batch_id, topic, partition, from_offset, until_offset) are what
+    the micro-batches of a job consumed.  A record is ``missed`` if no batch
+    took it and ``repeated`` if several did; ``deliveries`` counts every batch
+    and record.  Ranges of one batch that overlap are one delivery.
+
+    Each range adds one at its begin and takes one away at its end, so the sum
+    of these steps up to an offset is the number of batches that took it.  No
+    range is expanded to its offsets.
+    """
+    batch = Window.partitionBy("batch_id", *PARTITION_KEY).orderBy("from_offset", "until_offset")
+    reached = F.max("until_offset").over(batch.rowsBetween(Window.unboundedPreceding, -1))
+    # What a range adds to the earlier ones of its batch.
+    begins = F.greatest("from_offset", F.coalesce(reached, F.col("from_offset")))
+    own = ranges.select(*PARTITION_KEY, begins.alias("begins"), "until_offset").where("begins < until_offset")
+    steps = own.select(
+        *PARTITION_KEY,
+        F.inline(F.expr("array(struct(begins as offset, 1L as step), struct(until_offset as offset, -1L as step))")),
+        F.lit(0).cast("bigint").alias("records"),
+    )
+    held = records.select(*PARTITION_KEY, "offset", F.lit(0).cast("bigint").alias("step"), F.lit(1).cast("bigint").alias("records"))
+    places = steps.unionByName(held).groupBy(*PARTITION_KEY, "offset").agg(
+        F.sum("step").alias("step"), F.sum("records").alias("records")
+    )
+    places = places.withColumn("chunk", floor_div(F.col("offset"), chunk))
+    chunks = places.groupBy(*PARTITION_KEY, "chunk").agg(F.sum("step").alias("total"))
+    before = Window.partitionBy(*PARTITION_KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(*PARTITION_KEY, "chunk", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy(*PARTITION_KEY, "chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    taken = places.withColumn("local", F.sum("step").over(within)).join(carried, [*PARTITION_KEY, "chunk"])
+    taken = taken.where("records > 0").withColumn("batches", F.col("local") + F.col("carried"))
+    return taken.groupBy(*PARTITION_KEY).agg(
+        F.sum("records").alias("records"),
+        F.sum(F.when(F.col("batches") == 0, F.col("records")).otherwise(0)).alias("missed"),
+        F.sum(F.when(F.col("batches") > 1, F.col("records")).otherwise(0)).alias("repeated"),
+        F.sum(F.col("records") * F.col("batches")).alias("deliveries"),
+    )

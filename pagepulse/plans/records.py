@@ -173,3 +173,21 @@ def kafka_registration_windows_positional(spark: SparkSession, data_dir: str) ->
 
 def kafka_registration_windows_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_registration_windows(spark, data_dir, typed=False, from_first_match=True)
+
+
+def live_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the records that a live job never consumed and those that it consumed repeatedly."""
+    ranges = read_table(spark, data_dir, "consumed_ranges").withColumn("partition", F.col("partition").cast("int"))
+    return ops.delivery_audit(_records(spark, data_dir), ranges)
+
+
+LIVE_DELIVERY_AUDIT_SQL = """
+WITH taken AS (
+  SELECT r.topic, r."partition", r."offset", count(DISTINCT c.batch_id) AS batches
+  FROM log_records r LEFT JOIN consumed_ranges c
+    ON r.topic = c.topic AND r."partition" = c."partition" AND r."offset" >= c.from_offset AND r."offset" < c.until_offset
+  GROUP BY ALL
+)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (batches = 0) AS missed,
+       count(*) FILTER (batches > 1) AS repeated, sum(batches)::BIGINT AS deliveries
+FROM taken GROUP BY ALL"""

@@ -45,6 +45,10 @@ class CarriedRows:
         rows = spark.read.schema(f"{self.schema}, changed bigint").parquet(*folders)
         return rows.drop("changed") if len(folders) == 1 else self._latest(rows)
 
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The rows after the last micro-batch."""
+        return self._latest(spark.read.schema(f"{self.schema}, changed bigint").parquet(self.path).drop(EPOCH))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         keys = StructType.fromDDL(self.schema).names[: self.n_keys]
         newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "changed").alias("row"))

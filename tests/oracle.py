@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("access_log", "action_log", "log_records", "group_offsets")
+TABLES = ("access_log", "action_log", "log_records", "group_offsets", "live_actions", "consumed_ranges")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
