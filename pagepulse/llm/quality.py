@@ -41,21 +41,17 @@ MEASUREMENTS: dict[str, str] = {
     "lines": "transform(filter(split(doc.text, '\\n'), line -> btrim(line, blanks) != ''), line -> xxhash64(line))",
     "n_lines": "cast(size(lines) as bigint)",
     "n_dup_lines": "cast(size(lines) - size(array_distinct(lines)) as bigint)",
-    # Words in three-word windows that the text holds twice or more. Each window becomes one integer, its hash above
-    # its place, so that sorting brings equal windows together. Each place of a repeated window then covers the words
-    # up to the next such place, three at most.
-    "place_bits": "length(bin(n_words))",
+    # Words in three-word windows that the text holds twice or more. Sorting brings windows with equal hashes together.
+    # Each place of a repeated window then covers the words up to the next such place, three at most.
     "windows": """sort_array(case when n_words >= 3 then transform(
         sequence(0, size(words) - 3),
-        i -> shiftleft(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)), place_bits) | i
+        i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) as hash, i as place)
     ) else array() end)""",
     "places": """sort_array(transform(
-        filter(windows, (w, i) ->
-            shiftright(w ^ coalesce(get(windows, i - 1), ~w), place_bits) = 0
-            or shiftright(w ^ coalesce(get(windows, i + 1), ~w), place_bits) = 0),
-        w -> w & (shiftleft(1L, place_bits) - 1)))""",
+        filter(windows, (w, i) -> w.hash <=> get(windows, i - 1).hash or w.hash <=> get(windows, i + 1).hash),
+        w -> w.place))""",
     "n_repeat_words": """aggregate(
-        transform(places, (p, i) -> least(3L, coalesce(get(places, i + 1) - p, 3L))), 0L, (total, n) -> total + n)""",
+        transform(places, (p, i) -> least(3L, coalesce(get(places, i + 1) - p, 3))), 0L, (total, n) -> total + n)""",
 }
 
 

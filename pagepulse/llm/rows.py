@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,14 @@ from pagepulse.storage import write_and_reread
 NO_ID = (1 << 63) - 1
 
 
+def with_safe_names(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``operator`` with plain names for all columns but ``doc_id`` and ``text``, so that none clashes with its own."""
+    safe = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    names = dict(zip(safe, docs.columns))
+    result = operator(docs.toDF(*safe))
+    return result.toDF(*(names.get(c, c) for c in result.columns))
+
+
 def content_hash(docs: DataFrame) -> Column:
     """A hash of all columns of a row."""
     return F.xxhash64("text", F.struct(*(F.col(c) for c in docs.columns if c != "text")).cast("string"))

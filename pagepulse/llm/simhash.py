@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
-from pagepulse.llm.rows import NO_ID, content_hash
+from pagepulse.llm.rows import NO_ID, content_hash, with_safe_names
 from pagepulse.storage import materialize
 
 BITS = 64
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, bl
     linked like any other.  Repeated rows share their component; rows with a
     NULL ``doc_id`` belong to groups but never name one.
     """
-    signed = materialize(fingerprints(docs, shingle_words))
+    signed = materialize(fingerprints(docs.select("doc_id", "text"), shingle_words))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     grouped = with_components(distinct, radius, blocks)
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -176,6 +176,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2,
     where its whole group has none.  Rows of different groups all stay, even
     if they share a ``doc_id``.
     """
+    return with_safe_names(docs, lambda rows: _one_per_group(rows, shingle_words, radius, blocks))
+
+
+def _one_per_group(docs: DataFrame, shingle_words: int, radius: int, blocks: int) -> DataFrame:
     rows = docs.withColumn("__row", content_hash(docs))
     key = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("__doc"), "fingerprint", "__row")
     distinct = materialize(fingerprints(rows, shingle_words).groupBy("fingerprint").agg(F.min(key).alias("first")))

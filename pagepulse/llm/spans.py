@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.rows import with_keys
+from pagepulse.llm.rows import with_keys, with_safe_names
 
 # Words without a sentence end among which one cut is certain; a power of two.
 WINDOW = 8
@@ -139,10 +139,14 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 3, min_words: in
     than a span.  Every row is a document of its own, also where rows share a
     ``doc_id`` or have none; those without one come last.
     """
+    others = docs.drop("n_sentences", "n_removed")
+    return with_safe_names(others, lambda rows: _without_repeated_spans(rows, min_sentences, min_words))
+
+
+def _without_repeated_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
     added = "n_sentences bigint, n_removed bigint"
-    kept_columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    schema = docs.select(kept_columns).schema
-    keyed = with_keys(docs.select(kept_columns))
+    kept_columns, schema = docs.columns, docs.schema
+    keyed = with_keys(docs)
     rows = keyed.join(repeated_spans(keyed, min_sentences, min_words), ["__doc", "__row"], "left").select(
         "text", "__spans", F.struct(*(c for c in kept_columns if c != "text")).alias("__rest")
     )

@@ -60,14 +60,16 @@ def encoder_for(definition: str) -> LibraryEncoder:
 
 
 def train_dictionary(docs: DataFrame, definition: str, sample: int = 2000, longest: int = 4000) -> bytes:
-    """A dictionary from about ``sample`` documents of 1 to ``longest`` characters, picked by hash.
+    """A dictionary from the ids of one piece of about ``sample`` documents, picked by hash.
 
-    Only short documents profit from a dictionary, so only they are sampled.
-    It affects the size of the files, never their content.  Too few samples
-    give an empty dictionary.
+    Texts of any length take part, each with up to ``longest`` characters from
+    a place that the hash chooses.  The dictionary affects the size of the
+    files, never their content.  Too few samples give an empty one.
     """
     pick = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1)))
-    rows = docs.where(F.length("text").between(1, longest) & (pick < sample)).select("text").limit(2 * sample).collect()
+    begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - longest, F.lit(0)) + 1) + 1
+    piece = F.substring("text", begin.cast("int"), F.lit(longest)).alias("text")
+    rows = docs.where((F.length("text") > 0) & (pick < sample)).select(piece).limit(2 * sample).collect()
     tokenizer = Tokenizer.from_str(definition)
     samples = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([r["text"] for r in rows])]
     try:

@@ -26,16 +26,15 @@ BROADCAST_BYTES = 32 << 20
 SHARP_COSINE = 0.3
 FOCUS_COORDINATES = 6
 
-PACKED = "block bigint, dims int, n int, longest double, ids binary, vectors binary"
-HITS = "query_id bigint, vec_id bigint, score bigint"
+PACKED = "block bigint, dims int, n int, longest double, rows binary, ids binary, vectors binary"
+HITS = "query_row bigint, vec_id bigint, score bigint"
 
 
 def whole_numbers(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
     """``vec_id, vector, dims, length``: every component times ``scale``, rounded down.
 
     Vectors that are NULL or hold a NULL, infinite or undefined component are
-    left out, and so are rows without an id.  Rows that repeat an id count
-    once, with the largest of their vectors.
+    left out, and so are rows without an id.  Rows may share an id.
     """
     component = F.transform(vector_col, lambda x: x.cast("double"))
     finite = F.forall("components", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -43,8 +42,6 @@ def whole_numbers(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         rows.select(F.col(id_col).cast("bigint").alias("vec_id"), component.alias("components"))
         .where(F.col("vec_id").isNotNull() & F.col("components").isNotNull() & finite)
         .select("vec_id", F.transform("components", lambda x: F.floor(x * scale)).alias("vector"))
-        .groupBy("vec_id")
-        .agg(F.max("vector").alias("vector"))
         .withColumn("dims", F.size("vector"))
         .withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)))
     )
@@ -60,20 +57,26 @@ def _packed(vectors: DataFrame) -> DataFrame:
                 for start in range(0, len(rows), BUCKET_ROWS):
                     part = rows.iloc[start : start + BUCKET_ROWS]
                     values = np.array(part["vector"].tolist(), np.int64).reshape(len(part), dims)
-                    ids = part["vec_id"].to_numpy(np.int64).tobytes()
-                    row = (block, dims, len(part), part["length"].max(), ids, values.tobytes())
+                    keys = [part[key].to_numpy(np.int64).tobytes() for key in ("row", "vec_id")]
+                    row = (block, dims, len(part), part["length"].max(), *keys, values.tobytes())
                     yield pd.DataFrame([row], columns=[c.split()[0] for c in PACKED.split(", ")])
                     block += 1
 
     # The id keeps many vectors of one length from meeting in one partition.
-    order = ["dims", F.desc("length"), "vec_id"]
+    order = ["dims", F.desc("length"), "vec_id", "row"]
     return vectors.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, PACKED)
 
 
 def bucket_hits(
-    query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_rows: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    rows: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
 ) -> list[tuple[int, int, int]]:
-    """``(query, vector, score)``: each query's up to ``k`` best of one bucket that reach its floor."""
+    """``(query's row, vector's id, score)``: each query's up to ``k`` best of one bucket that reach its floor."""
     values, lengths = vectors.astype(np.float64), np.sqrt((vectors.astype(np.float64) ** 2).sum(1))
     query_lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(1))
     longest = lengths.max()
@@ -82,11 +85,11 @@ def bucket_hits(
         values = vectors
     units = (vectors / np.maximum(lengths, 1e-300)[:, None]).T.copy()
     hits = []
-    for query_id, query, length, floor in zip(query_ids.tolist(), queries, query_lengths, floors):
+    for query_row, query, length, floor in zip(query_rows.tolist(), queries, query_lengths, floors):
         reach = length * longest
         if floor > reach * (1 + 1e-9):
             continue
-        keep = ids != query_id
+        keep = rows != query_row
         cosine = floor / reach - 1e-9 if reach > 0 else 0.0
         if cosine >= SHARP_COSINE:
             unit = query / length
@@ -103,7 +106,7 @@ def bucket_hits(
         reached = scores >= floor
         places, scores = places[reached], scores[reached]
         best = np.lexsort((ids[places], -scores))[:k]
-        hits += [(query_id, int(ids[places[i]]), int(scores[i])) for i in best]
+        hits += [(query_row, int(ids[places[i]]), int(scores[i])) for i in best]
     return hits
 
 
@@ -118,19 +121,20 @@ def _search(queries: DataFrame, buckets: DataFrame, k: int) -> DataFrame:
         best: dict[int, list[int]] = {}
         for batch in batches:
             for r in batch.itertuples(index=False):
-                query_ids = np.frombuffer(r.query_ids, np.int64)
-                floors = np.array([best[q][-1] if len(best.get(q, ())) == k else -np.inf for q in query_ids.tolist()])
+                query_rows, rows = np.frombuffer(r.query_rows, np.int64), np.frombuffer(r.rows, np.int64)
+                floors = np.array([best[q][-1] if len(best.get(q, ())) == k else -np.inf for q in query_rows.tolist()])
                 hits = bucket_hits(
-                    query_ids,
-                    np.frombuffer(r.query_vectors, np.int64).reshape(-1, r.dims),
+                    query_rows,
+                    np.frombuffer(r.query_vectors, np.int64).reshape(len(query_rows), r.dims),
                     floors,
+                    rows,
                     np.frombuffer(r.ids, np.int64),
-                    np.frombuffer(r.vectors, np.int64).reshape(-1, r.dims),
+                    np.frombuffer(r.vectors, np.int64).reshape(len(rows), r.dims),
                     k,
                 )
-                for query_id, _, score in hits:
-                    best[query_id] = sorted([*best.get(query_id, ()), score], reverse=True)[:k]
-                yield pd.DataFrame(hits, columns=["query_id", "vec_id", "score"], dtype="int64")
+                for query_row, _, score in hits:
+                    best[query_row] = sorted([*best.get(query_row, ()), score], reverse=True)[:k]
+                yield pd.DataFrame(hits, columns=["query_row", "vec_id", "score"], dtype="int64")
 
     return buckets.join(F.broadcast(queries), "dims").mapInPandas(run, HITS)
 
@@ -141,23 +145,25 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` comes from :func:`whole_numbers`; ``is_query`` picks the
     queries among its rows.  Equal scores go to the smaller ``vec_id``.  Only
     vectors of the same dimension are compared, so a query may have fewer
-    than ``k`` results.  Queries are broadcast in parts of a bounded size,
+    than ``k`` results.  Rows that share an id are candidates and queries of
+    their own: a query leaves out just its own row.  Queries are broadcast in parts of a bounded size,
     each of which takes one pass over the buckets.
     """
-    vectors = materialize(vectors)
+    vectors = materialize(vectors.withColumn("row", F.monotonically_increasing_id()))
     buckets = write_and_reread(_packed(vectors), "buckets")
     queries = write_and_reread(_packed(vectors.where(is_query)), "queries").select(
-        "dims", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")
+        "dims", F.col("block").alias("query_block"), F.col("rows").alias("query_rows"), F.col("vectors").alias("query_vectors")
     )
     hits = vectors.sparkSession.createDataFrame([], HITS)
     part, size = [], 0
-    sizes = queries.select("query_block", F.length("query_ids") + F.length("query_vectors")).collect()
+    sizes = queries.select("query_block", F.length("query_rows") + F.length("query_vectors")).collect()
     for i, (block, length) in enumerate(sizes):
         part.append(block)
         size += length
         if size >= BROADCAST_BYTES or i == len(sizes) - 1:
             hits = hits.union(_search(queries.where(F.col("query_block").isin(part)), buckets, k))
             part, size = [], 0
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ids = vectors.where(is_query).select(F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"))
+    return ranked.join(ids, "query_row").select("query_id", "rank", "vec_id", "score")

@@ -30,12 +30,14 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     ``changes`` holds ``list_name, pattern, blocks`` (whether a match blocks or
     allows), ``listed`` (true for an addition, false for a removal) and
-    ``changed_at``.  Repeated additions continue an interval.  Of several
-    changes at one time a removal counts.  ``until`` is NULL while an entry is
-    still listed.  Changes with a NULL pattern, time or direction are left out;
-    a NULL in ``blocks`` counts as blocking.
+    ``changed_at``.  Repeated additions continue an interval, or begin a new
+    one where ``blocks`` changes; a removal ends it whatever its ``blocks``.
+    Of several changes at one time a removal counts, then a blocking addition.
+    ``until`` is NULL while an entry is still listed.  Changes with a NULL
+    pattern, time or direction are left out; a NULL in an addition's
+    ``blocks`` counts as blocking.
     """
-    entry = ["list_name", "pattern", "blocks"]
+    entry = ["list_name", "pattern"]
     by_time = Window.partitionBy(*entry).orderBy("changed_at")
     clean = changes.where("pattern is not null and changed_at is not null and listed is not null").select(
         "list_name",
@@ -44,12 +46,15 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         "listed",
         "changed_at",
     )
-    at_once = clean.groupBy(*entry, "changed_at").agg(F.min("listed").alias("listed"))
-    switches = at_once.withColumn("before", F.lag("listed", 1, False).over(by_time)).where("listed != before")
+    # Whether the entry blocks from then on; NULL where it is not listed.
+    blocks = F.when(F.min("listed"), F.max("blocks")).alias("blocks")
+    at_once = clean.groupBy(*entry, "changed_at").agg(blocks)
+    before = at_once.withColumn("before", F.lag("blocks").over(by_time))
     return (
-        switches.withColumn("until", F.lead("changed_at").over(by_time))
-        .where("listed")
-        .select(*entry, F.col("changed_at").alias("since"), "until")
+        before.where(~F.col("blocks").eqNullSafe(F.col("before")))
+        .withColumn("until", F.lead("changed_at").over(by_time))
+        .where("blocks is not null")
+        .select(*entry, "blocks", F.col("changed_at").alias("since"), "until")
     )
 
 

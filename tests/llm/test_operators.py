@@ -268,3 +268,42 @@ def test_empty_tables(spark, nothing):
         topk.top_k(topk.whole_numbers(spark.createDataFrame([], "vec_id bigint, embedding array<float>")), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_vectors_that_share_an_id_or_are_empty_take_part(spark):
+    rows = [(1, [1.0]), (1, [3.0]), (2, [2.0]), (20, []), (40, []), (20, [5.0])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = topk.top_k(topk.whole_numbers(frame, scale=1), F.col("vec_id") % 20 == 0, k=3).collect()
+    assert sorted(tuple(r) for r in found) == [(20, 1, 1, 15), (20, 1, 40, 0), (20, 2, 2, 10), (20, 3, 1, 5), (40, 1, 20, 0)]
+
+
+def test_repeated_words_in_a_text_of_many_distinct_words(spark):
+    words = [f"w{i}" for i in range(3000)]
+    texts = spark.createDataFrame([(0, " ".join(words)), (1, " ".join([*words, *words[:5]]))], "doc_id bigint, text string")
+    assert {r.doc.doc_id: r.n_repeat_words for r in quality.ledger(texts).collect()} == {0: 0, 1: 10}
+
+
+def test_dictionary_also_learns_from_long_texts(spark):
+    texts = spark.createDataFrame([(i, prose(i, 1500)) for i in range(300)], "doc_id bigint, text string")
+    assert len(token_files.train_dictionary(texts, bpe.tokenizer_definition())) > 1000
+
+
+def test_a_removal_ends_an_entry_whatever_it_says_about_blocking(spark):
+    day = lambda n: datetime(2024, 1, n)
+    changes = [("a", "x.example", False, True, day(1)), ("a", "x.example", True, True, day(3)), ("a", "x.example", None, False, day(5))]
+    listed = spark.createDataFrame(changes, "list_name string, pattern string, blocks boolean, listed boolean, changed_at timestamp")
+    found = url_lists.validity_intervals(listed).select("blocks", "since", "until").collect()
+    assert sorted(tuple(r) for r in found) == [(False, day(1), day(3)), (True, day(3), day(5))]
+    assert url_lists.validity_intervals(listed.limit(0)).count() == 0
+
+
+def test_columns_named_like_internal_ones_stay_as_they_are(spark):
+    names = ["__row", "__doc", "__rest", "__spans", "column_0"]
+    rows = [(i, prose(i // 2, 60), *(f"{name} {i}" for name in names)) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    assert simhash.near_duplicates(docs).count() == 6
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == rows[::2]
+    cleaned = spans.remove_repeated_spans(docs)
+    assert cleaned.columns == [*docs.columns, "n_sentences", "n_removed"]
+    assert sorted(tuple(r)[2:-2] for r in cleaned.collect()) == [r[2:] for r in rows]
