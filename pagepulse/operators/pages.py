@@ -49,21 +49,22 @@ def page_hits_per_batch(pages: DataFrame, batch_col: str = "batch_id") -> DataFr
 def rank_pages(hits: DataFrame) -> DataFrame:
     """rank, page, hits for every page, ranks 1..n by hits desc then page asc.
 
-    Pages are range-partitioned in rank order, so even a very large group of
-    equal counts is split across tasks.  Each task numbers its own rows and
-    adds the number of rows in earlier partitions (one small row per
-    partition), which gives consecutive ranks without sorting all pages in
-    one task.
+    Pages are range-partitioned in rank order and sorted once, so even a very
+    large group of equal counts is split across tasks.  A row's place in its
+    partition plus the number of rows in earlier partitions (one small row per
+    partition) is its rank.  The result comes in rank order.
     """
     order = [F.desc("hits"), F.asc("page")]
-    ordered = materialize(hits.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    # The id of a row is its partition's number times 2**33 plus its place in there.
+    placed = hits.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = materialize(placed.select("page", "hits", F.monotonically_increasing_id().alias("id")))
+    part, place = F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
     offsets = running_over_series(sizes, "part", "rows", "before", how="sum", inclusive=False).select(
         "part", F.coalesce("before", F.lit(0)).alias("before")
     )
-    within = Window.partitionBy("part").orderBy(*order)
-    ranked = ordered.withColumn("pos", F.row_number().over(within)).join(F.broadcast(offsets), "part")
-    return ranked.select((F.col("before") + F.col("pos")).cast("int").alias("rank"), "page", "hits").orderBy("rank")
+    ranked = ordered.withColumn("part", part).join(F.broadcast(offsets), "part")
+    return ranked.select((F.col("before") + place + 1).cast("int").alias("rank"), "page", "hits")
 
 
 def top_pages(hits: DataFrame, k: int = 2) -> DataFrame:
@@ -168,8 +169,10 @@ def top_pages_over_changes(
     ev = materialize(changes.withColumn("seg", seg_of(F.col("batch_id"))))
     floor = _leaderboard_floor(spark, ev, first_batch, last_batch, k, segment)
 
+    # The floor never falls, so a total below it at its own batch is below it later too.
+    reaching = ev.join(floor, "batch_id").where(F.col("floor").isNull() | (F.col("total") >= F.col("floor")))
     until = F.coalesce(F.col("next_batch") - 1, F.lit(int(last_batch)).cast("bigint"))
-    pieces = ev.select(
+    pieces = reaching.select(
         "page", "total", "batch_id", until.alias("until"),
         F.explode(F.sequence(F.col("seg"), seg_of(until))).alias("piece_seg"),
     )

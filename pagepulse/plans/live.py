@@ -143,9 +143,9 @@ def registration_count_from_landing(
 ) -> StreamingQuery:
     """Live registration count per window of wall-clock arrival from a landing folder.
 
-    With ``heartbeat`` idle windows are emitted with zero; without it the
-    job keeps per-bucket subtotals stamped with arrival time (read them with
-    ``streaming.windows.read_registration_windows``).
+    With ``heartbeat`` windows are written once they are over, idle ones with
+    zero; without it every micro-batch writes the windows that it changed.
+    Read either with ``streaming.windows.read_windows``.
     """
     lines = stream_lines(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
     if heartbeat:
@@ -160,7 +160,7 @@ def registration_count_from_landing(
             on_malformed=on_malformed,
         )
     stamped = lines.withColumn("arrival_ts", F.current_timestamp())
-    return window_jobs.registration_buckets_job(
+    return window_jobs.registration_windows_job(
         stamped, out, checkpoint, window, "arrival_ts", typed, on_malformed, {"processingTime": f"{interval_s} seconds"}
     )
 
@@ -177,17 +177,26 @@ def registration_count_from_topic(
     on_malformed: str = "fail",
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int = MAX_OFFSETS,
+    from_first_match: bool = False,
 ) -> StreamingQuery:
     """Registration count per window of record time from a user-action topic.
 
-    The per-bucket subtotals are kept per micro-batch; ``read_registration_windows``
-    with ``from_first_match=True`` gives the incremental form that stays
-    silent until the first registration.
+    Every micro-batch writes the windows that it changed; read them with
+    ``streaming.windows.read_windows``.  With ``from_first_match`` there are
+    none until the first registration.
     """
     records = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
     lines = record_ops.record_lines(records, on_malformed=on_malformed).select(
         "value", F.col("timestamp").alias("record_ts")
     )
-    return window_jobs.registration_buckets_job(
-        lines, out, checkpoint, window, "record_ts", typed, on_malformed, {"processingTime": f"{interval_s} seconds"}
+    return window_jobs.registration_windows_job(
+        lines,
+        out,
+        checkpoint,
+        window,
+        "record_ts",
+        typed,
+        on_malformed,
+        {"processingTime": f"{interval_s} seconds"},
+        from_first_match,
     )

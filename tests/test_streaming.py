@@ -187,14 +187,15 @@ def test_event_time_stream_equals_table_form(spark, scratch):
     assert got == want
 
 
-def test_registration_buckets_stream_equals_table(spark, scratch):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_registration_windows_stream_equals_table(spark, scratch, order):
     df = action_rows(spark)
     src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
-    for b in (0, 1, 2, 3):
+    for b in order:
         df.where(F.col("batch_id") == b).write.mode("append").parquet(src)
         stream = spark.readStream.schema(df.schema).parquet(src)
-        window_jobs.registration_buckets_job(stream, out, ck, TEN_SECONDS_BY_FIVE).awaitTermination()
-    got = window_jobs.read_registration_windows(spark, out, TEN_SECONDS_BY_FIVE)
+        window_jobs.registration_windows_job(stream, out, ck, TEN_SECONDS_BY_FIVE).awaitTermination()
+    got = window_jobs.read_windows(spark, out)
     span = df.agg(F.min(F.unix_micros("arrival_ts")), F.max(F.unix_micros("arrival_ts"))).first()
     matches = filter_behavior(parse_actions(df, "drop"))
     want = zero_filled_window_counts(spark, matches, F.col("arrival_ts"), TEN_SECONDS_BY_FIVE, span[0], span[1])
@@ -203,6 +204,26 @@ def test_registration_buckets_stream_equals_table(spark, scratch):
     assert sum(r.n for r in got.collect()) == 2 * registrations
 
 
+def test_registration_windows_are_silent_until_the_first_match_and_survive_a_replay(spark, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    # made-up action lines: a view, a later view, a registration between them, and one before it
+    parts = [[(100, "view")], [(160, "view")], [(131, "register")], [(122, "register"), (131, "register")]]
+    for number, part in enumerate(parts):
+        rows = [(f"2024-03-04 1 null null null {what}", second) for second, what in part]
+        df = spark.createDataFrame(rows, "value string, s bigint").select("value", F.timestamp_seconds("s").alias("at"))
+        df.write.mode("append").parquet(src)
+        stream = spark.readStream.schema(df.schema).parquet(src)
+        job = (stream, out, ck, TEN_SECONDS_BY_FIVE, "at")
+        window_jobs.registration_windows_job(*job, from_first_match=True).awaitTermination()
+        if number == 1:
+            assert window_jobs.read_windows(spark, out).count() == 0
+    want = {115: 1, 120: 1, 125: 2, 130: 2} | dict.fromkeys(range(135, 165, 5), 0)
+    counts = window_jobs.read_windows(spark, out).select(F.unix_seconds("window_start"), "n")
+    assert dict(counts.collect()) == want
+    replayed(lambda: window_jobs.registration_windows_job(*job, from_first_match=True), ck)
+    assert dict(counts.collect()) == want
+
+
 def test_topic_job_commits_after_results_exactly_once(spark, scratch):
     base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
     # made-up broker records of one topic in two partitions, one NULL value
@@ -323,5 +344,5 @@ def test_landing_registration_launcher(spark, scratch):
     while query.isActive and query.status["isTriggerActive"] and time.time() < deadline:
         time.sleep(0.05)
     query.stop()
-    windows = window_jobs.read_registration_windows(spark, out, TEN_SECONDS_BY_FIVE).collect()
+    windows = window_jobs.read_windows(spark, out).collect()
     assert sum(r.n for r in windows) == 2 * 2
