@@ -62,3 +62,27 @@ def page_of_line(line: Column) -> Column:
     target = _between_first_and_last(request, SPACE)
     page = F.substring_index(target, "/", -1)
     return F.when(access_reject_reason(line).isNull(), page)
+
+
+def _response_token(line: Column, place: int) -> Column:
+    """A token of the text after the second double quote; NULL where there is none."""
+    rest = F.when(_occurs_twice(line, QUOTE), _after_first(_after_first(line, QUOTE), QUOTE))
+    rest = F.when(rest.endswith("\r"), F.substring(rest, F.lit(1), F.length(rest) - 1)).otherwise(rest)
+    return F.get(F.array_remove(F.split(rest, SPACE), ""), F.lit(place))
+
+
+def status_of_line(line: Column) -> Column:
+    """The response status, 100 to 599; NULL for a line without one."""
+    status = _response_token(line, 0)
+    return F.when(status.rlike(r"^[1-5][0-9]{2}\z"), status.cast("int"))
+
+
+def bytes_of_line(line: Column) -> Column:
+    """The bytes sent; 0 unless they are given as 1 to 15 digits."""
+    sent = _response_token(line, 1)
+    return F.when(sent.rlike(r"^[0-9]{1,15}\z"), sent.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+
+def host_of_line(line: Column) -> Column:
+    """The client: everything before the first space."""
+    return F.substring_index(line, SPACE, 1)

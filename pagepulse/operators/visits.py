@@ -36,6 +36,18 @@ def _with_earlier(df: DataFrame, order: list[str], value: Column, name: str, blo
     )
 
 
+def _session_starts(actions: DataFrame, idle_s: int) -> DataFrame:
+    """visitor_id, arrival_ts, session_start: the visit that each time of a visitor's actions belongs to."""
+    times = _with_earlier(
+        actions.select("visitor_id", "arrival_ts").distinct(), ["arrival_ts"], F.col("arrival_ts"), "earlier"
+    )
+    idle = epoch_micros(F.col("arrival_ts")) - epoch_micros(F.col("earlier"))
+    begins = F.when(F.col("earlier").isNull() | (idle > idle_s * MICROS_PER_SECOND), F.col("arrival_ts"))
+    times = times.select("visitor_id", "arrival_ts", begins.alias("begins"))
+    times = _with_earlier(times, ["arrival_ts"], F.col("begins"), "began")
+    return times.select("visitor_id", "arrival_ts", F.coalesce("begins", "began").alias("session_start"))
+
+
 def visitor_sessions(actions: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
     """visitor_id, session_start, session_end, actions, pages, registrations of every visit.
 
@@ -48,13 +60,7 @@ def visitor_sessions(actions: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
     counts = known.groupBy("visitor_id", "arrival_ts", "pageid").agg(
         F.count(F.lit(1)).alias("actions"), register.alias("registrations")
     )
-    times = counts.select("visitor_id", "arrival_ts").distinct()
-    times = _with_earlier(times, ["arrival_ts"], F.col("arrival_ts"), "earlier")
-    idle = epoch_micros(F.col("arrival_ts")) - epoch_micros(F.col("earlier"))
-    begins = F.when(F.col("earlier").isNull() | (idle > idle_s * MICROS_PER_SECOND), F.col("arrival_ts"))
-    times = times.select("visitor_id", "arrival_ts", begins.alias("begins"))
-    times = _with_earlier(times, ["arrival_ts"], F.col("begins"), "began")
-    starts = times.select("visitor_id", "arrival_ts", F.coalesce("begins", "began").alias("session_start"))
+    starts = _session_starts(counts, idle_s)
     session = ["visitor_id", "session_start"]
     # One row per page first, so that distinct pages are counted without collecting them.
     per_page = counts.join(starts, ["visitor_id", "arrival_ts"]).groupBy(*session, "pageid").agg(
@@ -68,6 +74,28 @@ def visitor_sessions(actions: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
     )
 
 
+def signup_rate_by_page(actions: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
+    """page, visits, signups, rate: how many visits with a view of a page register after it.
+
+    A visit counts once for each page viewed, and as a sign-up if any
+    registration arrives later than its first view of the page.  Visits are
+    those of :func:`visitor_sessions`; the text 'null' is no page.
+    """
+    known = actions.where(F.col("visitor_id").isNotNull())
+    page = F.when((F.col("behavior") == "view") & (F.col("pageid") != "null"), F.col("pageid"))
+    steps = known.groupBy("visitor_id", "arrival_ts", page.alias("page")).agg(
+        F.max(F.when(F.col("behavior") == "register", F.col("arrival_ts"))).alias("registered")
+    )
+    session = ["visitor_id", "session_start"]
+    steps = steps.join(_session_starts(steps, idle_s), ["visitor_id", "arrival_ts"])
+    views = steps.where(F.col("page").isNotNull()).groupBy(*session, "page").agg(F.min("arrival_ts").alias("viewed"))
+    registered = steps.where(F.col("registered").isNotNull()).groupBy(*session).agg(F.max("registered").alias("last"))
+    rates = views.join(registered, session, "left").groupBy("page").agg(
+        F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("last") > F.col("viewed"), 1)).alias("signups")
+    )
+    return rates.withColumn("rate", F.col("signups") / F.col("visits"))
+
+
 def registrations_with_plate(actions: DataFrame) -> DataFrame:
     """arrival_ts, plate, n: registrations by the site section that their visitor viewed last.
 

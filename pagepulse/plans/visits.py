@@ -30,18 +30,36 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.visitor_sessions(_live_actions(spark, data_dir))
 
 
-VISITOR_SESSIONS_SQL = f"""WITH {LIVE_CTE},
+SESSIONS_CTE = f"""{LIVE_CTE},
 gaps AS (SELECT *, lag(t) OVER (PARTITION BY visitor_id ORDER BY t) AS before FROM live WHERE visitor_id IS NOT NULL),
 numbered AS (
   SELECT *, sum(CASE WHEN t - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
             OVER (PARTITION BY visitor_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS session
   FROM gaps
-)
+)"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {SESSIONS_CTE}
 SELECT visitor_id, min(t) AS session_start, max(t) AS session_end, count(*) AS actions,
        count(DISTINCT page) FILTER (page <> 'null') AS pages, count(*) FILTER (behavior = 'register') AS registrations
 FROM numbered GROUP BY visitor_id, session"""
 
 
+def signup_rate_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the share of visits that register after viewing it."""
+    return ops.signup_rate_by_page(_live_actions(spark, data_dir))
+
+
+SIGNUP_RATE_BY_PAGE_SQL = f"""WITH {SESSIONS_CTE},
+views AS (
+  SELECT visitor_id, session, page, min(t) AS viewed FROM numbered
+  WHERE behavior = 'view' AND page <> 'null' GROUP BY ALL
+),
+registered AS (SELECT visitor_id, session, max(t) AS last FROM numbered WHERE behavior = 'register' GROUP BY ALL)
+SELECT page, count(*) AS visits, count(*) FILTER (last > viewed) AS signups,
+       count(*) FILTER (last > viewed) / count(*) AS rate
+FROM views LEFT JOIN registered USING (visitor_id, session) GROUP BY page"""
+
+
 def registration_windows_by_plate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per ten-second window and the site section that the visitor viewed last."""
     return ops.registration_windows_by_plate(_live_actions(spark, data_dir), TEN_SECONDS_BY_FIVE)
