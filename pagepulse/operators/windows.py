@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.timebuckets import MICROS_PER_SECOND, epoch_micros, floor_div
@@ -64,6 +64,8 @@ class Sliding:
 
 TEN_SECONDS_BY_FIVE = Sliding(10, 5)
 TEN_MINUTES_BY_FIVE = Sliding(600, 300)
+HOURLY = Sliding(3600, 3600)
+HOURS_A_DAY = 24
 
 
 def _bucketed(df: DataFrame, time: Column, w: Sliding, keys: Sequence[str], weight: Column | None) -> DataFrame:
@@ -180,3 +182,26 @@ def watermarked_event_windows(
     kept = spread.where(F.col("watermark").isNull() | (end_us > F.col("watermark")))
     counts = kept.groupBy("start_index").agg(F.sum("n").cast("bigint").alias("n"))
     return counts.select(*w.bounds(F.col("start_index")), "n")
+
+
+def hourly_alarms(
+    spark: SparkSession, matches: DataFrame, time: Column, first_micros: int, last_micros: int, deviations: float = 3.0
+) -> DataFrame:
+    """hour_start, n, expected, alarm for every whole hour between two instants, hours without a match included.
+
+    ``expected`` is the mean of the same hour on earlier days (NULL on the
+    first).  The alarm is 'low' or 'high' where ``n`` is more than
+    ``deviations`` times the square root of ``expected`` away from it, as
+    counts of independent events hardly ever are, else 'none'.
+    """
+    begin = -(-first_micros // HOURLY.slide_us) * HOURLY.slide_us
+    end = last_micros // HOURLY.slide_us * HOURLY.slide_us
+    counts = zero_filled_window_counts(spark, matches, time, HOURLY, begin, end - 1)
+    of_day = F.pmod(floor_div(epoch_micros(F.col("window_start")), HOURLY.slide_us), F.lit(HOURS_A_DAY))
+    earlier = Window.partitionBy(of_day).orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    n, expected = F.col("n"), F.col("expected")
+    margin = F.lit(deviations) * F.sqrt(expected)
+    alarm = F.when(n < expected - margin, "low").when(n > expected + margin, "high").otherwise("none")
+    return counts.withColumn("expected", F.avg("n").over(earlier)).select(
+        F.col("window_start").alias("hour_start"), "n", "expected", alarm.alias("alarm")
+    )

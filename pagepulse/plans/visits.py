@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagepulse.operators import visits as ops
-from pagepulse.operators.actions import parse_actions
-from pagepulse.operators.windows import TEN_SECONDS_BY_FIVE
+from pagepulse.operators.actions import filter_behavior, parse_actions
+from pagepulse.operators.windows import TEN_SECONDS_BY_FIVE, hourly_alarms, time_span_micros
 from pagepulse.sources.tables import read_table
 
 
@@ -90,3 +91,32 @@ moves AS (
 )
 SELECT page AS from_page, to_page, count(*) AS n, count(DISTINCT visitor_id) AS visitors
 FROM moves WHERE next_t - t <= INTERVAL 30 MINUTE GROUP BY ALL"""
+
+
+def registration_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which registrations fell or surged against the same hour of earlier days.
+
+    The hours span all stored lines, also those that can not be parsed.
+    """
+    arrival = F.col("arrival_ts")
+    first, last = time_span_micros(read_table(spark, data_dir, "live_actions"), arrival)
+    registrations = filter_behavior(_live_actions(spark, data_dir), "register")
+    return hourly_alarms(spark, registrations, arrival, first or 0, last or 0)
+
+
+REGISTRATION_ALARMS_SQL = f"""WITH {LIVE_CTE},
+hours AS (
+  SELECT unnest(generate_series(ceil(min(epoch_us(arrival_ts)) / 3600000000)::BIGINT,
+                                max(epoch_us(arrival_ts)) // 3600000000 - 1)) AS h
+  FROM live_actions
+),
+registered AS (SELECT epoch_us(t) // 3600000000 AS h, count(*) AS n FROM live WHERE behavior = 'register' GROUP BY 1),
+counts AS (SELECT h, coalesce(n, 0) AS n FROM hours LEFT JOIN registered USING (h)),
+means AS (
+  SELECT *, avg(n) OVER (PARTITION BY h % 24 ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expected
+  FROM counts
+)
+SELECT make_timestamp(h * 3600000000) AS hour_start, n, expected,
+       CASE WHEN n < expected - 3 * sqrt(expected) THEN 'low'
+            WHEN n > expected + 3 * sqrt(expected) THEN 'high' ELSE 'none' END AS alarm
+FROM means"""

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pagepulse.operators.windows import Sliding, window_counts, zero_filled_window_counts
+from pagepulse.operators.windows import Sliding, hourly_alarms, window_counts, zero_filled_window_counts
 
 
 def brute_force(seconds: list[float], length: int, slide: int) -> Counter:
@@ -38,3 +38,17 @@ def test_uneven_windows(spark, length, slide):
     full = {int(r.window_start.timestamp()): r.n for r in filled.collect()}
     assert {k: v for k, v in full.items() if v} == got
     assert min(full) <= lo < min(full) + length and max(full) <= hi < max(full) + length
+
+
+def test_hourly_alarms_compare_with_earlier_days(spark):
+    hour, day = 3600, 24 * 3600
+    # matches in the second hour of four days; the third day has none, the fourth a surge
+    seconds = [hour] * 10 + [day + hour + 5] * 14 + [3 * day + 2 * hour - 1] * 40
+    df = spark.createDataFrame([(s,) for s in seconds], "s bigint").select(F.timestamp_seconds("s").alias("t"))
+    rows = hourly_alarms(spark, df, F.col("t"), 1_000_000, (3 * day + 2 * hour) * 1_000_000)
+    got = {r.at: (r.n, r.expected, r.alarm) for r in rows.withColumn("at", F.unix_seconds("hour_start")).collect()}
+    assert sorted(got) == list(range(hour, 3 * day + 2 * hour, hour))
+    assert [got[d * day + hour] for d in range(4)] == [
+        (10, None, "none"), (14, 10.0, "none"), (0, 12.0, "low"), (40, 8.0, "high")
+    ]
+    assert hourly_alarms(spark, df, F.col("t"), 5, 6).count() == 0
