@@ -4,8 +4,9 @@ Words that stand together more often than their own counts explain, such as
 the parts of a name, score high.  Candidates are found level by level: a
 phrase of ``k`` words can be frequent only if both of its parts of ``k - 1``
 words are.  Their hashes are summed first, which may admit too many phrases
-but never misses one.  The candidates then go to all tasks as double-array
-tries of bounded size, and every text position follows a trie at once.
+but never misses one.  The most frequent candidates then go to all tasks as a
+double-array trie of bounded size, which every text position follows at once;
+the rarer ones are counted by their text in the same pass.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from pagepulse.storage import write_and_reread
 # 1 for a blank, 2 for a character that ends a piece of text, 0 for a part of a word; of each byte.
 KINDS = np.array([(chr(c) in " \t") + 2 * (chr(c) in ".,;:!?\n\x0b\x0c\r") for c in range(256)], np.uint8)
 LOWER = np.array([c + 32 * (65 <= c <= 90) for c in range(256)], np.uint8)
-# Bytes of text that are looked at together, bits of the filter of hashes, and phrases that one trie holds at most.
+# Bytes of text that are looked at together, bits of the filter of hashes, phrases that the trie holds at most, and
+# groups in which each language's best phrases are found first.
 CHUNK = 4 << 20
 FILTER_BITS = 27
 TRIE_PHRASES = 2_000_000
+RANK_GROUPS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,7 +120,7 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
 
 
 def _frequent_hashes(texts: DataFrame, length: int, parts: DataFrame | None, min_count: int) -> DataFrame:
-    """``hash`` of all phrases of ``length`` words found ``min_count`` times or more, among few others.
+    """``hash, n`` of all phrases of ``length`` words found ``min_count`` times or more, among few others.
 
     ``parts`` has the hashes of the frequent phrases that are one word shorter.
     """
@@ -133,17 +136,41 @@ def _frequent_hashes(texts: DataFrame, length: int, parts: DataFrame | None, min
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     sums = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return write_and_reread(sums.where(F.col("n") >= min_count).select("hash"), "phrase-hashes")
+    return write_and_reread(sums.where(F.col("n") >= min_count), "phrase-hashes")
 
 
-def candidates(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``lang, phrase`` of every phrase of up to ``longest`` words that can reach ``min_count``."""
+def candidate_hashes(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """``hash, n`` of every phrase of up to ``longest`` words that can reach ``min_count``."""
     levels: list[DataFrame] = []
     for length in range(1, longest + 1):
         levels.append(_frequent_hashes(texts, length, levels[-1] if levels else None, min_count))
     hashes = levels[0]
     for level in levels[1:]:
         hashes = hashes.union(level)
+    return hashes
+
+
+def _most_frequent(hashes: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """The hashes above some count, ``limit`` of them at most, and whether these are all."""
+    bins = hashes.groupBy(F.floor(8 * F.log2("n")).alias("bin")).agg(F.min("n").alias("least"), F.count("n").alias("size"))
+    least, size = None, 0
+    for row in sorted(bins.collect(), reverse=True):  # a few hundred rows at most
+        size += row["size"]
+        if size > limit:
+            return hashes.where(F.lit(False) if least is None else F.col("n") >= least), False
+        least = row["least"]
+    return hashes, True
+
+
+def _phrases_at(words: Words, names: list[bytes], begins: np.ndarray, length: int) -> list[pa.Array]:
+    """Language and text of the phrases of ``length`` words that begin at the given words."""
+    parts = [words.words.take(pa.array(begins + i)) for i in range(length)]
+    phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
+    return [pa.array(names, pa.binary()).take(pa.array(words.group[begins])), phrases.cast(pa.binary())]
+
+
+def _spelled(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
+    """``lang, phrase`` of the phrases with these hashes."""
     wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(hashes))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,21 +181,25 @@ def candidates(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
                 found, first = np.unique(hashes[here], return_index=True)
                 new = ~np.isin(found, spelled, assume_unique=True)
                 spelled = np.concatenate([spelled, found[new]])
-                begins = here[first[new]]
-                parts = [words.words.take(pa.array(begins + i)) for i in range(length)]
-                phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-                langs = pa.array(names, pa.binary()).take(pa.array(words.group[begins]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[new].view(np.int64)), langs, phrases.cast(pa.binary())], ["hash", "lang", "phrase"]
-                )
+                phrases = _phrases_at(words, names, here[first[new]], length)
+                yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), *phrases], ["hash", "lang", "phrase"])
 
     spelled = texts.mapInArrow(spell, "hash bigint, lang binary, phrase binary")
-    return spelled.join(hashes.distinct(), "hash", "left_semi").select("lang", "phrase").distinct()
+    return spelled.join(hashes.select("hash").distinct(), "hash", "left_semi").select("lang", "phrase").distinct()
+
 
+def _counted(texts: DataFrame, trie: PhraseTrie, longest: int, others: DataFrame | None) -> DataFrame:
+    """``lang, phrase, n`` of every phrase on the trie's paths; the empty phrase stands for all words of a language.
+
+    ``others`` has hashes of phrases to count as well: those off the trie's paths are grouped by their text.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(trie)
+    wanted = None if others is None else context.broadcast(_filter_of(others))
+    columns = ["state", "lang", "phrase", "n"]
 
-def _counted(texts: DataFrame, trie: PhraseTrie, longest: int) -> DataFrame:
-    """``lang, phrase, n`` of every phrase on the trie's paths; the empty phrase stands for all words of a language."""
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
+    def named(langs: pa.Array, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), langs, phrases, pa.array(n)], columns)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared.value
@@ -176,46 +207,51 @@ def _counted(texts: DataFrame, trie: PhraseTrie, longest: int) -> DataFrame:
         for words, names in _chunks(batches):
             states = trie.group_states(names)[words.group]
             counts += np.bincount(states[states >= 0], minlength=len(counts))
+            absent = np.bincount(words.group[states < 0], minlength=len(names))
+            langs = pa.array([name for name, n in zip(names, absent) if n], pa.binary())
+            yield named(langs, pa.array([b""] * len(langs), pa.binary()), absent[absent > 0])
             codes = trie.codes(words.words)
-            for length, (_, whole) in enumerate(_levels(words, longest)):
+            for length, (hashes, whole) in enumerate(_levels(words, longest)):
                 following = np.append(codes[length:], np.full(length, -1))[: len(codes)]
                 states = trie.follow(np.where(whole, states, -1), following)
                 counts += np.bincount(states[states >= 0], minlength=len(counts))
+                if wanted is not None:
+                    begins = np.flatnonzero(whole & (states < 0) & _in_filter(wanted.value, hashes))
+                    yield named(*_phrases_at(words, names, begins, length + 1), np.ones(len(begins), np.int64))
         reached = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(reached), pa.array(counts[reached])], ["state", "n"])
+        nothing = pa.nulls(len(reached), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(reached), nothing, nothing, pa.array(counts[reached])], columns)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, phrases = shared.value.phrases(batch.column("state").to_numpy())
             yield pa.RecordBatch.from_arrays([langs, phrases, batch.column("n")], ["lang", "phrase", "n"])
 
-    sums = texts.mapInArrow(follow, "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
-    spelled = sums.mapInArrow(spell, "lang binary, phrase binary, n bigint")
-    return spelled.select(F.col("lang").cast("string"), F.col("phrase").cast("string"), "n")
+    found = texts.mapInArrow(follow, "state bigint, lang binary, phrase binary, n bigint")
+    sums = write_and_reread(found.groupBy("state", "lang", "phrase").agg(F.sum("n").alias("n")), "phrase-sums")
+    spelled = sums.where("state is not null").select("state", "n").mapInArrow(spell, "lang binary, phrase binary, n bigint")
+    counts = spelled.union(sums.where("state is null").select("lang", "phrase", "n"))
+    return counts.select(F.col("lang").cast("string"), F.col("phrase").cast("string"), "n")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
     """``lang, phrase, n`` for all phrases of up to ``longest`` words found ``min_count`` times or more.
 
-    The empty phrase has the number of all words of a language.  Each trie
-    holds ``TRIE_PHRASES`` candidates at most and takes one pass over the
-    texts, so a corpus with more of them is read several times.
+    The empty phrase has the number of all words of a language.  The most
+    frequent phrases, ``TRIE_PHRASES`` at most, are in most texts and are
+    counted with a trie; the others, however many, are grouped by their text
+    in the same pass.
     """
     texts = docs.select(
         F.coalesce("lang", F.lit("und")).cast("binary").alias("lang"),
         F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).cast("binary").alias("text"),
     )
-    found = write_and_reread(candidates(texts, longest, min_count), "phrase-candidates")
-    tries = max(1, -(-found.count() // TRIE_PHRASES))
-    counts = None
-    for number in range(tries):
-        part = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number).toArrow()
-        trie = PhraseTrie(part["lang"].combine_chunks(), part["phrase"].combine_chunks())
-        counted = write_and_reread(_counted(texts, trie, longest), "phrase-counts")
-        counts = counted if counts is None else counts.union(counted)
-    # A phrase may also lie on the way to one of another trie: it has the same count there.
-    counts = counts if tries == 1 else counts.distinct()
-    return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    hashes = candidate_hashes(texts, longest, min_count)
+    common, are_all = _most_frequent(hashes, TRIE_PHRASES)
+    found = _spelled(texts, common, longest).toArrow()
+    trie = PhraseTrie(found["lang"].combine_chunks(), found["phrase"].combine_chunks())
+    counts = _counted(texts, trie, longest, None if are_all else hashes)
+    return write_and_reread(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrase-counts")
 
 
 def collocations(
@@ -237,11 +273,27 @@ def collocations(
     known = counts.select("lang", "phrase", "n")
     words = F.split("phrase", " ")
     several = known.where(F.size(words) > 1).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
+    inner = several.where(F.size("words") > 2).select(
+        "lang",
+        "a",
+        F.explode(
+            F.expr(
+                "flatten(transform(sequence(2, size(words) - 1), width -> transform(sequence(1, size(words) - width + 1),"
+                " begin -> array_join(slice(words, begin, width), ' '))))"
+            )
+        ).alias("phrase"),
+    )
+    around = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    # Nothing lies around the longest phrases; the others are left out before they are scored.
+    shorter = several.where(F.size("words") < longest).join(around, ["lang", "phrase"], "left").where(
+        F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))
+    )
+    alone = several.where(F.size("words") >= longest).union(shorter.select(several.columns))
 
     def part(begin, size):
         return F.array_join(F.slice("words", begin, size), " ")
 
-    cuts = several.select("*", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("cut")).select(
+    cuts = alone.select("*", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("cut")).select(
         "lang",
         "phrase",
         "a",
@@ -253,24 +305,14 @@ def collocations(
     right = known.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r"))
     a, l, r = (f"cast({count} as decimal(15,0))" for count in "alr")
     score = F.expr(f"cast(1000000 as decimal(7,0)) * {a} * {a} div ({l} * {r})")
-    scored = cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).groupBy("lang", "phrase", "a").agg(
+    kept = cuts.join(left, ["lang", "left"]).join(right, ["lang", "right"]).groupBy("lang", "phrase", "a").agg(
         F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best")
     )
-    inner = several.where(F.size("words") > 2).select(
-        "lang",
-        "a",
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(2, size(words) - 1), width -> transform(sequence(1, size(words) - width + 1),"
-                " begin -> array_join(slice(words, begin, width), ' '))))"
-            )
-        ).alias("phrase"),
-    )
-    around = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    kept = scored.join(around, ["lang", "phrase"], "left").where(
-        F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))
-    )
-    order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+    # A language's best phrases are among the best of its groups, so no task sorts all phrases of a language.
+    order = (F.desc("best.score"), F.desc("a"), "phrase")
+    groups = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS))).orderBy(*order)
+    leading = kept.withColumn("rank", F.row_number().over(groups)).where(F.col("rank") <= top)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")
+    ranked = leading.withColumn("rank", rank).where(F.col("rank") <= top)
     totals = known.where(F.col("phrase") == "").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "best.l", "best.r", "n", "best.score")

@@ -67,6 +67,18 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, limits):
     assert got == sorted(want) and len(got) > 100
 
 
+def test_one_trie_is_enough_for_any_number_of_phrases(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(phrases, "PhraseTrie", lambda *columns: built.append(len(columns[0])) or PhraseTrie(*columns))
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 5)
+    # made-up texts: the words of the second language are all too rare for the trie
+    rows = [("en", "a b c d e f g. " * 40), ("de", "x y z. " * 12)]
+    docs = spark.createDataFrame([(i, *row, "x", 5) for i, row in enumerate(rows)], DOCS)
+    got = {(r.lang, r.phrase): r.n for r in phrases.phrase_counts(docs).collect()}
+    want = {(lang, p): n for lang, counts in counted(rows).items() for p, n in counts.items() if n >= 10}
+    assert got == want and len(built) == 1 and built[0] <= 5
+
+
 def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
     # counts as only a huge corpus has them
     rows = [("en", "", 10**13), ("en", "a", 4 * 10**12 + 1), ("en", "b", 3 * 10**12 + 7), ("en", "a b", 2 * 10**12 + 9)]
