@@ -32,17 +32,20 @@ class PhraseTrie:
 
     def __init__(self, groups: pa.Array, phrases: pa.Array):
         """``groups`` and ``phrases`` (words joined by a space) are binary arrays of equal length."""
-        groups, phrases = groups.cast(pa.large_binary()), phrases.cast(pa.large_binary())
-        words = pc.split_pattern(phrases, b" ")
-        flat = words.flatten()
-        symbols = pa.concat_arrays([_heads(groups), flat])
-        seen = symbols.value_counts()
+        # Each word is looked up once, and 32-bit numbers stand for the rest, so that building takes little memory.
+        groups, words = groups.dictionary_encode(), pc.split_pattern(phrases, b" ")
+        lengths, flat = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
+        heads = _heads(groups.dictionary.cast(pa.large_binary()))
+        symbols = pa.concat_arrays([heads, flat.dictionary.cast(pa.large_binary())])
+        groups, flat = groups.indices.to_numpy(), flat.indices.to_numpy()
+        del words
+        seen = np.concatenate([np.bincount(groups, minlength=len(heads)), np.bincount(flat, minlength=len(symbols) - len(heads))])
         # Common words first: their digits are then alike, and the ways on from a state lie close together.
-        order = pc.sort_indices(seen.field("counts"), sort_keys=[("", "descending")])
-        self.words = seen.field("values").take(order)
-        codes = self.codes(symbols)
-        lengths = pc.list_value_length(words).to_numpy()
-        self._build(codes[: len(groups)], codes[len(groups) :], lengths)
+        order = np.argsort(-seen, kind="stable")
+        self.words = symbols.take(pa.array(order))
+        codes = np.empty(len(order), np.int32)
+        codes[order] = np.arange(len(order))
+        self._build(codes[groups], codes[len(heads) :][flat], lengths)
 
     def codes(self, words: pa.Array) -> np.ndarray:
         """The vocabulary's number of each word; -1 where it holds none."""
@@ -50,26 +53,27 @@ class PhraseTrie:
         return pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
     def _build(self, heads: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> None:
-        first = np.cumsum(lengths) - lengths
-        node, made = np.zeros(len(heads), np.int64), 1
+        first = np.cumsum(lengths, dtype=np.int32) - lengths
+        node, made = np.zeros(len(heads), np.int32), 1
         parents, digits = [], []
         for depth in range(int(lengths.max(initial=0)) + 1):
-            there = np.flatnonzero(lengths >= depth)
+            there = np.flatnonzero(lengths >= depth).astype(np.int32)
             codes = words[first[there] + depth - 1] if depth else heads
             for digit in range(DIGITS):
-                ways, place = np.unique(node[there] * RADIX + _digit(codes, digit), return_inverse=True)
-                parents.append(ways // RADIX)
-                digits.append(ways % RADIX)
+                ways, place = np.unique(node[there].astype(np.int64) * RADIX + _digit(codes, digit), return_inverse=True)
+                parents.append((ways // RADIX).astype(np.int32))
+                digits.append((ways % RADIX).astype(np.int32))
                 node[there] = made + place
                 made += len(ways)
+        del node, there, codes, ways, place
         self._place(np.concatenate(parents), np.concatenate(digits), made)
 
     def _place(self, parents: np.ndarray, digits: np.ndarray, made: int) -> None:
         """Choose ``base`` for every node with ways on (``parents`` rises), so that no two ways meet."""
-        begins = np.flatnonzero(np.diff(parents, prepend=-1))
-        sizes = np.diff(begins, append=len(parents))
+        begins = np.flatnonzero(np.diff(parents, prepend=np.int32(-1))).astype(np.int32)
+        sizes = np.diff(begins, append=np.int32(len(parents)))
         low, high = digits[begins], digits[begins + sizes - 1]
-        base = np.zeros(len(begins), np.int64)
+        base = np.zeros(len(begins), np.int32)
         large = sizes >= LARGE
         ends = np.cumsum((high - low + 1)[large])
         # Place 0 is the root; the first RADIX places stay free, so that no base is negative.
@@ -79,15 +83,15 @@ class PhraseTrie:
         room = used + 3 * int(sizes[few].sum()) + made + 2 * RADIX
         taken = np.zeros(room, bool)
         taken[:RADIX] = True
-        of_way = np.repeat(np.arange(len(begins)), sizes)
+        of_way = np.repeat(np.arange(len(begins), dtype=np.int32), sizes)
         taken[base[of_way[large[of_way]]] + digits[large[of_way]]] = True
-        claims, rng = np.zeros(room, np.int64), np.random.default_rng(0)
+        claims, rng = np.zeros(room, np.int32), np.random.default_rng(0)
         last = used + 3 * int(sizes[few].sum())
-        open_ways = np.flatnonzero(few[of_way])
+        open_ways = np.flatnonzero(few[of_way]).astype(np.int32)
         while len(open_ways):
             group = of_way[open_ways]
-            edges = np.flatnonzero(np.diff(group, prepend=-1))
-            tried = np.repeat(rng.integers(RADIX, last + RADIX, len(edges)), np.diff(edges, append=len(group)))
+            edges = np.flatnonzero(np.diff(group, prepend=np.int32(-1)))
+            tried = np.repeat(rng.integers(RADIX, last + RADIX, len(edges), np.int32), np.diff(edges, append=len(group)))
             places = tried + digits[open_ways]
             claims[places] = group
             free = np.logical_and.reduceat(~taken[places] & (claims[places] == group), edges)
@@ -95,11 +99,12 @@ class PhraseTrie:
             taken[places[won]] = True
             base[group[won]] = tried[won]
             open_ways = open_ways[~won]
+        del claims
         single = np.flatnonzero(sizes == 1)
         base[single] = np.flatnonzero(~taken)[: len(single)] - digits[begins[single]]
         places = base[of_way] + digits
         # Nodes are numbered in the order of the ways that lead to them.
-        place_of = np.concatenate([[0], places])
+        place_of = np.concatenate([np.zeros(1, np.int32), places])
         size = int(place_of.max()) + RADIX + 1
         self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
         self.base[place_of[parents[begins]]] = base

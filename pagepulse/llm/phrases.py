@@ -31,7 +31,7 @@ LOWER = np.array([c + 32 * (65 <= c <= 90) for c in range(256)], np.uint8)
 # groups in which each language's best phrases are found first.
 CHUNK = 4 << 20
 FILTER_BITS = 27
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 RANK_GROUPS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -107,3 +109,15 @@ def test_trie_tells_phrases_and_groups_apart():
     found = zip(*(column.to_pylist() for column in trie.phrases(states)))
     assert [(g.decode(), p.decode()) for g, p in found] == sorted(made)
     assert trie.follow(states[:1], trie.codes(pa.array([b"absent"], pa.large_binary())))[0] == -1
+
+
+def test_trie_is_built_in_little_memory():
+    rng = np.random.default_rng(0)
+    words = rng.integers(0, 20_000, (100_000, 3)).astype(str)
+    phrases = pa.array([" ".join(row).encode() for row in words], pa.binary())
+    groups = pa.array([b"en"] * len(phrases), pa.binary())
+    tracemalloc.start()
+    PhraseTrie(groups, phrases)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 600 * len(phrases)
