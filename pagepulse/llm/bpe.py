@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
@@ -26,7 +27,7 @@ WHITESPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^S\p{L}\p{N}]+|[S]+(?![^S])|[S]+".replace("S", WHITESPACE)
 )
-BLANK_AFTER_SPACE = regex.compile(f" (?![^{WHITESPACE}])").search
+BLANK_AFTER_SPACE = re.compile(f" [{WHITESPACE}]").search
 AT_OPENING_SPACE = regex.compile(f"(?: (?=[^{WHITESPACE}]))?(?:[^ ]| (?![^{WHITESPACE}]))+").findall
 
 # Columns that can be asked for beside the digests.
@@ -55,7 +56,7 @@ def pieces(text: str) -> list[str]:
     Such a space always opens a pre-token, so the pieces can be encoded on
     their own and looked up by their text.
     """
-    if BLANK_AFTER_SPACE(text):
+    if text.endswith(" ") or BLANK_AFTER_SPACE(text):
         return AT_OPENING_SPACE(text)
     head, *rest = text.split(" ")
     opened = [" " + part for part in rest]

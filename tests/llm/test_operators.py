@@ -307,3 +307,10 @@ def test_columns_named_like_internal_ones_stay_as_they_are(spark):
     cleaned = spans.remove_repeated_spans(docs)
     assert cleaned.columns == [*docs.columns, "n_sentences", "n_removed"]
     assert sorted(tuple(r)[2:-2] for r in cleaned.collect()) == [r[2:] for r in rows]
+
+
+@pytest.mark.parametrize("blank", ["", " ", "\n", "\t", "\x85", "\xa0", " ", "　"])
+def test_pieces_open_at_spaces_before_visible_characters(blank):
+    for text in (f"one two{blank}", f"one {blank}two three", f"{blank}one {blank}", f" {blank}", f"a{blank} b"):
+        cuts = [i for i in range(1, len(text) - 1) if text[i] == " " and text[i + 1] not in " \n\t\x85\xa0 　"]
+        assert bpe.pieces(text) == [p for p in (text[i:j] for i, j in zip([0, *cuts], [*cuts, None])) if p]
