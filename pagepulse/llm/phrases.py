@@ -27,12 +27,15 @@ from pagepulse.storage import write_and_reread
 # 1 for a blank, 2 for a character that ends a piece of text, 0 for a part of a word; of each byte.
 KINDS = np.array([(chr(c) in " \t") + 2 * (chr(c) in ".,;:!?\n\x0b\x0c\r") for c in range(256)], np.uint8)
 LOWER = np.array([c + 32 * (65 <= c <= 90) for c in range(256)], np.uint8)
-# Bytes of text that are looked at together, bits of the filter of hashes, phrases that the trie holds at most, and
-# groups in which each language's best phrases are found first.
+# Bytes of text that are looked at together, bits of the filter of hashes and where a hash's two places in it begin,
+# phrases that the trie holds at most, and groups in which each language's best phrases are found first.
 CHUNK = 4 << 20
 FILTER_BITS = 27
+PLACES_AT = (64 - FILTER_BITS, 64 - 2 * FILTER_BITS)
 TRIE_PHRASES = 1_000_000
 RANK_GROUPS = 256
+# One partition in so many spells the phrases that it has, before all others spell those still missing.
+SPELL_FIRST = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,13 +106,22 @@ def _levels(words: Words, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+    found = np.arange(len(hashes))
+    for begin in PLACES_AT:
+        place = hashes[found] >> np.uint64(begin) & np.uint64((1 << FILTER_BITS) - 1)
+        found = found[(bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0]
+    inside = np.zeros(len(hashes), bool)
+    inside[found] = True
+    return inside
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """A bit for the leading part of each hash: of fixed size, however many hashes there are."""
-    places = hashes.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
+    """Two bits for parts of each hash: of fixed size, however many hashes there are."""
+    places = hashes.select(
+        F.explode(
+            F.array(*(F.shiftrightunsigned("hash", begin).bitwiseAND((1 << FILTER_BITS) - 1) for begin in PLACES_AT))
+        ).alias("place")
+    )
     rows = places.groupBy(F.expr("cast(place >> 6 as int)").alias("row")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")
     )
@@ -169,8 +181,8 @@ def _phrases_at(words: Words, names: list[bytes], begins: np.ndarray, length: in
     return [pa.array(names, pa.binary()).take(pa.array(words.group[begins])), phrases.cast(pa.binary())]
 
 
-def _spelled(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
-    """``lang, phrase`` of the phrases with these hashes."""
+def _spelled_in(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
+    """``hash, lang, phrase`` of the phrases in ``texts`` with these hashes, once for each partition that has them."""
     wanted = texts.sparkSession.sparkContext.broadcast(_filter_of(hashes))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +197,19 @@ def _spelled(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64)), *phrases], ["hash", "lang", "phrase"])
 
     spelled = texts.mapInArrow(spell, "hash bigint, lang binary, phrase binary")
-    return spelled.join(hashes.select("hash").distinct(), "hash", "left_semi").select("lang", "phrase").distinct()
+    return spelled.join(hashes.select("hash").distinct(), "hash", "left_semi")
+
+
+def _spelled(texts: DataFrame, hashes: DataFrame, longest: int) -> DataFrame:
+    """``lang, phrase`` of the phrases with these hashes.
+
+    A frequent phrase is in most partitions, and each of them would write its
+    text. So a few partitions begin, and all look for what these do not have.
+    """
+    some = texts.where(F.spark_partition_id() % SPELL_FIRST == 0)
+    first = write_and_reread(_spelled_in(some, hashes, longest).distinct(), "phrase-texts")
+    others = _spelled_in(texts, hashes.join(first, "hash", "left_anti"), longest)
+    return first.union(others).select("lang", "phrase").distinct()
 
 
 def _counted(texts: DataFrame, trie: PhraseTrie, longest: int, others: DataFrame | None) -> DataFrame:

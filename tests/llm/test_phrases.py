@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pagepulse.llm import phrases
 from pagepulse.llm.phrase_trie import PhraseTrie
@@ -81,6 +82,17 @@ def test_one_trie_is_enough_for_any_number_of_phrases(spark, monkeypatch):
     assert got == want and len(built) == 1 and built[0] <= 5
 
 
+def test_few_partitions_spell_the_phrases_that_all_have(spark, monkeypatch):
+    spelled, spell = [], phrases._spelled_in
+    monkeypatch.setattr(phrases, "_spelled_in", lambda *args: spelled.append(spell(*args)) or spelled[-1])
+    text = F.when(F.col("id") == 5, "only here. " * 10).otherwise("a b c")
+    docs = spark.range(0, 16, 1, 16).select(F.lit("en").alias("lang"), text.alias("text"))
+    got = {r.phrase for r in phrases.phrase_counts(docs).collect()}
+    assert got == {"", "a", "b", "c", "a b", "b c", "a b c", "only", "here", "only here"}
+    # six phrases in two of sixteen partitions, and then the three that these do not have
+    assert sum(found.count() for found in spelled) == 6 * 2 + 3
+
+
 def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
     # counts as only a huge corpus has them
     rows = [("en", "", 10**13), ("en", "a", 4 * 10**12 + 1), ("en", "b", 3 * 10**12 + 7), ("en", "a b", 2 * 10**12 + 9)]
