@@ -64,7 +64,8 @@ def stream_lines(
 
     Processed files are recorded in the query's checkpoint, so a restart
     picks up exactly the files that landed while the query was down.
-    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    ``max_files_per_trigger`` bounds the size of one micro-batch; a backlog
+    that takes many of them is listed once.
     """
     reader = (
         spark.readStream.format("text")
@@ -72,7 +73,8 @@ def stream_lines(
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        # Spark remembers 10,000 unread files by default and lists the whole folder again for the next ones.
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).option("maxCachedFiles", str(2**31 - 1))
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return _shape_lines(reader.load(root), root)

@@ -346,3 +346,25 @@ def test_landing_registration_launcher(spark, scratch):
     query.stop()
     windows = window_jobs.read_windows(spark, out).collect()
     assert sum(r.n for r in windows) == 2 * 2
+
+
+def test_backlog_of_files_is_listed_once(spark, scratch):
+    landing, epochs = os.path.join(scratch, "landing"), []
+    os.makedirs(landing)
+    for number in range(13_500):
+        with open(os.path.join(landing, f"{number}.log"), "w") as out:
+            out.write("line\n")
+    listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    spark.conf.set(listing, "20000")
+    try:
+        lines = stream_lines(spark, landing, max_files_per_trigger=3000)
+        checkpoint, trigger = os.path.join(scratch, "ck"), {"processingTime": "0 seconds"}
+        query = jobs.start_query(lines, lambda _, epoch: epochs.append(epoch), checkpoint, trigger)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    finally:
+        spark.conf.unset(listing)
+    # With a second listing there are six, because a smaller one, of the last files remembered, comes before it.
+    assert epochs == [0, 1, 2, 3, 4]
